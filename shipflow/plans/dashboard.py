@@ -9,6 +9,7 @@ from shipflow.functions.columns import exact_sum
 from shipflow.operators import bi
 from shipflow.operators.warehouse import DIMENSIONS, build_dimension, resolve_key
 from shipflow.plans import inputs
+from shipflow.plans.etl import CLEANED_LINES_SQL
 from shipflow.sources.tables import read_dashboard_filters
 
 
@@ -35,8 +36,8 @@ def market_delivery_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("delay_rate", F.try_divide(F.col("delayed_count"), F.col("order_count")).cast("double"))
 
 
-MARKET_DELIVERY_DASHBOARD_SQL = """
--- Market view over the cleaned lines; {cleaned} is the cleaned-lines relation.
+MARKET_DELIVERY_DASHBOARD_SQL = f"""
+WITH cleaned AS ({CLEANED_LINES_SQL})
 SELECT market,
        coalesce(CAST(sum(CAST(sales AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_sales,
        coalesce(CAST(sum(CAST(profit_per_order AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_profit,
@@ -44,7 +45,7 @@ SELECT market,
        count(*) FILTER (WHERE label = 1) AS delayed_count,
        CASE WHEN count(order_item_quantity) = 0 THEN NULL
             ELSE (count(*) FILTER (WHERE label = 1))::DOUBLE / count(order_item_quantity) END AS delay_rate
-FROM {cleaned}
+FROM cleaned
 WHERE market IS NOT NULL
 GROUP BY market
 """

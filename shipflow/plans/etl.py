@@ -136,3 +136,44 @@ def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statement of the cleaned lines over a table named delivery_raw; the
+# tests compare clean_deliveries with it.
+CLEANED_LINES_SQL = """
+WITH ids AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(order_id) THEN NULL ELSE CAST(trunc(order_id) AS HUGEINT)::VARCHAR END AS order_id,
+    CASE WHEN isnan(customer_id) THEN NULL ELSE CAST(trunc(customer_id) AS HUGEINT)::VARCHAR END AS customer_id,
+    CASE WHEN isnan(product_card_id) THEN NULL ELSE CAST(trunc(product_card_id) AS HUGEINT)::VARCHAR END AS product_card_id)
+  FROM delivery_raw),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, customer_id, product_card_id
+                                 ORDER BY extract_file, line_no) AS rn
+    FROM ids) WHERE rn = 1),
+crit AS (
+  SELECT * FROM firsts
+  WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL
+    AND sales IS NOT NULL AND NOT isnan(sales)
+    AND order_item_product_price IS NOT NULL AND NOT isnan(order_item_product_price)),
+q AS (
+  SELECT quantile_cont(profit_per_order, 0.25) AS q1, quantile_cont(profit_per_order, 0.75) AS q3
+  FROM crit WHERE profit_per_order IS NOT NULL AND NOT isnan(profit_per_order)),
+kept AS (
+  SELECT crit.* FROM crit, q
+  WHERE profit_per_order >= q1 - 100 * (q3 - q1) AND profit_per_order <= q3 + 10 * (q3 - q1)
+    AND profit_per_order < sales),
+parsed AS (
+  SELECT *,
+    TRY_CAST(regexp_extract(trim(split_part(order_date, '+', 1)), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS order_date_parsed,
+    TRY_CAST(regexp_extract(trim(split_part(shipping_date, '+', 1)), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS shipping_date_parsed
+  FROM kept)
+SELECT * EXCLUDE (order_date, shipping_date, payment_type),
+  CASE WHEN upper(payment_type) IN ('CASH', 'DEBIT', 'PAYMENT', 'TRANSFER') THEN upper(payment_type) END AS payment_type,
+  CAST(label AS INTEGER) AS delivery_status_binary,
+  CAST(shipping_date_parsed - order_date_parsed AS INTEGER) AS delivery_time,
+  strftime(shipping_date_parsed, '%Y-%m-%d') || '_' || order_state AS weather_join_key
+FROM parsed
+WHERE shipping_date_parsed >= order_date_parsed
+"""
