@@ -8,6 +8,7 @@ without one (a laptop, a test) gets a fresh private folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -26,9 +27,24 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
-    builder = SparkSession.builder.master(master).appName("shipflow")
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "16g", **conf: str
+) -> SparkSession:
+    """A session with the recommended settings (for local runs and tests).
+
+    In local mode the driver JVM runs every task, so its heap is the
+    memory of the whole job.
+    """
+    # Python workers import this package; put its root on their path.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [root, *[p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]]
+    os.environ["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+    builder = (
+        SparkSession.builder.master(master)
+        .appName("shipflow")
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.executorEnv.PYTHONPATH", os.environ["PYTHONPATH"])
+    )
     for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
