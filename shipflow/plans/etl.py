@@ -177,3 +177,67 @@ SELECT * EXCLUDE (order_date, shipping_date, payment_type),
 FROM parsed
 WHERE shipping_date_parsed >= order_date_parsed
 """
+
+
+def incremental_raw_merge(spark: SparkSession, data_dir: str, files_per_step: int | None = None) -> DataFrame:
+    """Apply extract files in name order to the current item table; first line per key wins.
+
+    Applied files are logged, so a restart resumes at the first unapplied
+    file and reapplying a file changes nothing.
+    """
+    from shipflow.operators.cleaning import normalize_ids
+    from shipflow.operators.incremental import merge_first_lines
+    from shipflow.schema import ITEM_KEY
+
+    lines = normalize_ids(inputs.raw(spark, data_dir), ITEM_KEY)
+    state = work_path(spark, "incremental", "raw_items", _key(data_dir))
+    merged = merge_first_lines(lines, ITEM_KEY, ["sales", "label", "payment_type"], state, files_per_step)
+    return merged.select(*ITEM_KEY, "extract_file", "line_no", "sales", "label", "payment_type")
+
+
+def incremental_dimension_keys(spark: SparkSession, data_dir: str, files_per_step: int | None = None) -> DataFrame:
+    """Customer keys kept stable while extracts arrive day by day."""
+    from shipflow.operators.incremental import merge_dimension_keys
+
+    lines = inputs.enriched(spark, data_dir).select("customer_id", "extract_file", "line_no")
+    state = work_path(spark, "incremental", "dim_customer", _key(data_dir))
+    members = merge_dimension_keys(lines, "customer_id", state, files_per_step)
+    return members.select(F.col("surrogate_key").alias("customer_key"), "customer_id", "first_file")
+
+
+def _key(data_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
+
+
+# CSV dialect of the extracts: header line, double quotes, embedded quotes
+# doubled, values kept with their spaces, line breaks allowed in values.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def write_extract_csv(df: DataFrame, path: str) -> None:
+    """Write lines as headered CSV; NULL is an empty field, '' is a quoted empty value."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV extracts with the declared schema, no inference; a missing path fails."""
+    from shipflow.schema import RAW_SCHEMA
+
+    return spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv(path)
+
+
+def delivery_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw lines as a CSV extract and read them back with the declared schema."""
+    path = f"{new_run_path(spark, 'csv_extract')}/extract"
+    write_extract_csv(inputs.raw(spark, data_dir), path)
+    return read_extract_csv(spark, path)
