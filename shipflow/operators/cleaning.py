@@ -159,30 +159,49 @@ CLEANED_EXTRA = [
 CLEANED_COLUMNS = [c for c in RAW_NAMES if c not in ("order_date", "shipping_date")] + CLEANED_EXTRA
 
 
-def clean_deliveries(raw: DataFrame, fences: Fences | None = None) -> DataFrame:
-    """Raw lines -> cleaned lines, one job computing the profit fences.
+def dedupe(raw: DataFrame) -> DataFrame:
+    """Normalized item IDs, first line per item key."""
+    return first_per_key(normalize_ids(raw, ITEM_KEY))
 
-    Fails on empty input. ``fences`` may be passed when already known.
+
+def clean_from_deduped(deduped: DataFrame, fences: Fences) -> DataFrame:
+    """The remaining rules, applied to first-per-key lines with known fences."""
+    kept = drop_null_critical(deduped).filter(within_fences(fences) & margin_ok())
+    out = derive_columns(parse_dates(kept)).filter(F.col("delivery_time").isNotNull())
+    return out.select(*CLEANED_COLUMNS)
+
+
+def clean_and_audit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned lines and the per-rule audit, sharing one deduplication.
+
+    The first-per-key lines feed the fences, the cleaned output and the
+    audit, so they are checkpointed once to the shared folder rather than
+    re-aggregated by each. Fails on empty input.
     """
+    from shipflow.session import materialize
+
     if raw.isEmpty():
         raise ValueError("no raw delivery lines to clean")
-    survivors = drop_null_critical(first_per_key(normalize_ids(raw, ITEM_KEY)))
-    if fences is None:
-        fences = profit_fences(survivors)
-    kept = survivors.filter(within_fences(fences) & margin_ok())
-    out = derive_columns(parse_dates(kept)).filter(F.col("delivery_time").isNotNull())
-    return out.select(*CLEANED_COLUMNS)
+    deduped = materialize(dedupe(raw), "first_lines")
+    fences = profit_fences(drop_null_critical(deduped))
+    return clean_from_deduped(deduped, fences), cleaning_audit(raw, deduped, fences)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def clean_deliveries(raw: DataFrame) -> DataFrame:
+    """Raw lines -> cleaned lines. Fails on empty input."""
+    return clean_and_audit(raw)[0]
+
+
+def cleaning_audit(raw: DataFrame, deduped: DataFrame | None = None, fences: Fences | None = None) -> DataFrame:
     """Rows removed and left per cleaning rule, in rule order.
 
     Two aggregations: one over the input, one over the deduplicated lines
     with a flag per rule, so every step's figures come from a single pass.
     """
-    deduped = first_per_key(normalize_ids(raw, ITEM_KEY))
-    crit = drop_null_critical(deduped)
-    fences = profit_fences(crit)
+    if deduped is None:
+        deduped = dedupe(raw)
+    if fences is None:
+        fences = profit_fences(drop_null_critical(deduped))
     flagged = derive_columns(parse_dates(deduped)).withColumns(
         {
             "_crit": critical_ok(deduped),

@@ -50,8 +50,16 @@ def number_rows(
         *within, *bucket_names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
     in_bucket = Window.partitionBy(*within, *bucket_names).orderBy(*_cols(order))
+    # NULL is a group value like any other, so the offsets join is null-safe.
+    keys = [*within, *bucket_names]
+    o = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_off")
+    cond = None
+    for k in keys:
+        part = tagged[k].eqNullSafe(o[f"_o_{k}"])
+        cond = part if cond is None else cond & part
     return (
-        tagged.join(offsets, [*within, *bucket_names], "inner")
+        tagged.join(o, cond, "inner")
+        .drop(*[f"_o_{k}" for k in keys])
         .withColumn(name, F.col("_off") + F.row_number().over(in_bucket))
         .drop(*bucket_names, "_off")
     )

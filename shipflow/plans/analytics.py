@@ -38,3 +38,21 @@ def product_delay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_concentration(inputs.cleaned(spark, data_dir))
+
+
+def _gaps_sql() -> str:
+    from shipflow.plans.etl import CLEANED_LINES_SQL
+
+    return f"""
+WITH cleaned AS ({CLEANED_LINES_SQL}),
+orders AS (SELECT customer_id, order_id, min(order_date_parsed) AS order_date FROM cleaned GROUP BY 1, 2)
+SELECT customer_id, order_id, order_date,
+       row_number() OVER w AS order_seq,
+       CAST(order_date - lag(order_date) OVER w AS INTEGER) AS days_since_previous
+FROM orders
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
+"""
+
+
+# DuckDB statement of customer_order_gaps over delivery_raw, for the tests.
+CUSTOMER_ORDER_GAPS_SQL = _gaps_sql()

@@ -11,18 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.operators.cleaning import (
-    clean_deliveries as clean_lines,
-)
-from shipflow.operators.cleaning import (
-    cleaning_audit as audit_lines,
-)
+from shipflow.operators.cleaning import clean_and_audit
 from shipflow.operators.enrichment import (
     distinct_coordinates,
     enrich_with_weather,
     weather_lookup_table,
 )
-from shipflow.operators.warehouse import build_fact, build_star_schema, normalize_columns
 from shipflow.plans import inputs
 from shipflow.session import new_run_path, work_path
 from shipflow.sources.catalog import reload_table, replace_table
@@ -65,10 +59,9 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails on empty input.
     """
-    raw = inputs.raw(spark, data_dir)
-    cleaned = replace_table(clean_lines(raw), CLEANED_TABLE)
-    replace_table(audit_lines(raw), AUDIT_TABLE)
-    return cleaned
+    cleaned, audit = clean_and_audit(inputs.raw(spark, data_dir))
+    replace_table(audit, AUDIT_TABLE)
+    return replace_table(cleaned, CLEANED_TABLE)
 
 
 def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +70,7 @@ def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup result for each distinct needed coordinate is stored before
     the join; the enriched table is written to staging and as Parquet.
     """
-    cleaned = clean_lines(inputs.raw(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir)
     needed = distinct_coordinates(cleaned).select("lat", "lon")
     lookup = weather_lookup_table(read_weather_responses(spark, data_dir)).join(needed, ["lat", "lon"], "left_semi")
     stored = replace_table(lookup, LOOKUP_TABLE)
@@ -95,13 +88,11 @@ def publish_star_schema(enriched: DataFrame, base: str, load_time: dt.datetime)
     """
     spark = enriched.sparkSession
     run = new_run_path(spark, "star")
-    star = build_star_schema(enriched, load_time)
-    written: dict[str, DataFrame] = {}
-    for name in STAR_TABLES[:-1]:
-        written[name] = write_parquet(star[name], f"{run}/{name}")
-    # The fact resolves its keys against the dimensions as written.
-    fact = build_fact(normalize_columns(enriched), written)
-    written["fact_shipments"] = write_parquet(fact, f"{run}/fact_shipments")
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        return write_parquet(df, f"{run}/{name}")
+
+    written = inputs.build_star(enriched, load_time, publish)
     write_marker(spark, f"{base}/CURRENT", run)
     return written
 

@@ -1,21 +1,76 @@
-"""The chain of stage outputs every job starts from, built lazily.
-
-raw -> cleaned -> enriched -> star schema. Jobs that publish a stage write
-it; jobs that only need a stage's rows build it here without writing.
+"""The chain of stage outputs every job starts from.
+
+raw -> cleaned -> enriched -> star schema. Each stage is published once per
+version of its input files (a fingerprint of their paths, sizes and
+modification times) as Parquet under the session's shared folder, and jobs
+downstream read the published tables instead of recomputing them. A stage
+is written to a fresh folder and then named by an atomically replaced
+marker, so a failed or concurrent build never exposes partial tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.operators.cleaning import clean_deliveries
 from shipflow.operators.enrichment import enrich_with_weather, weather_lookup_table
-from shipflow.operators.warehouse import build_star_schema
-from shipflow.session import materialize
-from shipflow.sources.tables import read_delivery_raw, read_weather_responses
+from shipflow.operators.warehouse import DIMENSIONS, build_dim_time, build_dimension, build_fact, normalize_columns
+from shipflow.session import new_run_path, work_path
+from shipflow.sources.tables import (
+    _fs_and_path,
+    read_delivery_raw,
+    read_marker,
+    read_weather_responses,
+    table_path,
+    write_marker,
+)
+
+STAR_TABLES = [
+    "dim_market",
+    "dim_payment",
+    "dim_time",
+    "dim_customer",
+    "dim_product",
+    "dim_shipping",
+    "dim_weather",
+    "fact_shipments",
+]
+
+
+def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Version of the input tables: paths, sizes and modification times of their files."""
+    parts = []
+    for name in tables:
+        fs, path = _fs_and_path(spark, table_path(data_dir, name))
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def published(
+    spark: SparkSession, stage: str, data_dir: str, tables: Sequence[str], build: Callable[[], dict[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """The stage's tables for this input version, built and published if absent."""
+    marker = work_path(spark, "stages", f"{stage}-{fingerprint(spark, data_dir, tables)}", "CURRENT")
+    run = read_marker(spark, marker)
+    if run is None:
+        run = new_run_path(spark, stage)
+        for name, df in build().items():
+            df.write.mode("overwrite").parquet(f"{run}/{name}")
+        write_marker(spark, marker, run)
+    run = run.strip()
+    return {name: spark.read.parquet(f"{run}/{name}") for name in _names(spark, run)}
+
+
+def _names(spark: SparkSession, run: str) -> list[str]:
+    from shipflow.sources.tables import list_names
+
+    return [n for n in list_names(spark, run) if not n.startswith(("_", "."))]
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +78,20 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_deliveries(raw(spark, data_dir))
+    """Cleaned lines, published once per version of the raw extracts."""
+    return published(
+        spark, "cleaned", data_dir, ["delivery_raw"], lambda: {"cleaned": clean_deliveries(raw(spark, data_dir))}
+    )["cleaned"]
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookup = weather_lookup_table(read_weather_responses(spark, data_dir))
-    return enrich_with_weather(cleaned(spark, data_dir), lookup)
+    """Cleaned lines with weather, published once per version of both inputs."""
+
+    def build() -> dict[str, DataFrame]:
+        lookup = weather_lookup_table(read_weather_responses(spark, data_dir))
+        return {"enriched": enrich_with_weather(cleaned(spark, data_dir), lookup)}
+
+    return published(spark, "enriched", data_dir, ["delivery_raw", "weather_responses"], build)["enriched"]
 
 
 def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
@@ -45,11 +108,31 @@ def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 
-def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight star tables built from the enriched lines.
+def build_star(lines: DataFrame, load_time: dt.datetime, publish: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Dimensions first, each published; the fact resolves keys against the published dimensions."""
+    e = normalize_columns(lines)
+    out: dict[str, DataFrame] = {}
+    for name, spec in DIMENSIONS.items():
+        out[name] = publish(name, build_dimension(e, spec, load_time))
+    out["dim_time"] = publish("dim_time", build_dim_time(e, load_time))
+    out["fact_shipments"] = publish("fact_shipments", build_fact(e, out))
+    return out
 
-    The enriched lines feed all eight tables, so they are checkpointed once
-    to the shared folder instead of being recomputed for each.
-    """
-    lines = materialize(enriched(spark, data_dir))
-    return build_star_schema(lines, logical_load_time(raw(spark, data_dir)))
+
+def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight star tables, published once per version of the inputs."""
+    marker = work_path(
+        spark, "stages", f"star-{fingerprint(spark, data_dir, ['delivery_raw', 'weather_responses'])}", "CURRENT"
+    )
+    run = read_marker(spark, marker)
+    if run is None:
+        run = new_run_path(spark, "star")
+
+        def publish(name: str, df: DataFrame) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{run}/{name}")
+            return spark.read.parquet(f"{run}/{name}")
+
+        build_star(enriched(spark, data_dir), logical_load_time(raw(spark, data_dir)), publish)
+        write_marker(spark, marker, run)
+    run = run.strip()
+    return {name: spark.read.parquet(f"{run}/{name}") for name in STAR_TABLES}

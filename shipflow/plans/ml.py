@@ -20,7 +20,7 @@ from shipflow.sources.tables import path_exists, read_scoring_requests
 # Search size of the scheduled jobs: trials, folds and the tree cap per fit.
 SEARCH_TRIALS = 2
 SEARCH_FOLDS = 2
-TREE_CAP = 10
+TREE_CAP = 8
 SEED = 42
 
 

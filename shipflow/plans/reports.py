@@ -173,3 +173,54 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return quality.union_all(rows)
+
+
+# DuckDB statements of these reports over a table named delivery_raw; the
+# tests compare each job with its statement.
+_IDS_SQL = """
+  SELECT *,
+    CASE WHEN isnan(order_id) THEN NULL ELSE CAST(trunc(order_id) AS HUGEINT)::VARCHAR END AS oid,
+    CASE WHEN isnan(customer_id) THEN NULL ELSE CAST(trunc(customer_id) AS HUGEINT)::VARCHAR END AS cid,
+    CASE WHEN isnan(product_card_id) THEN NULL ELSE CAST(trunc(product_card_id) AS HUGEINT)::VARCHAR END AS pid
+  FROM delivery_raw
+"""
+
+FIRST_ITEM_LINES_SQL = f"""
+WITH ids AS ({_IDS_SQL})
+SELECT oid AS order_id, cid AS customer_id, pid AS product_card_id,
+       min(extract_file) AS extract_file,
+       arg_min(line_no, (extract_file, line_no)) AS line_no,
+       count(*) AS lines
+FROM ids GROUP BY oid, cid, pid
+"""
+
+PROFIT_IQR_FENCES_SQL = f"""
+WITH ids AS ({_IDS_SQL}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY oid, cid, pid ORDER BY extract_file, line_no) rn FROM ids) WHERE rn = 1),
+crit AS (SELECT * FROM firsts WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL
+         AND sales IS NOT NULL AND NOT isnan(sales)
+         AND order_item_product_price IS NOT NULL AND NOT isnan(order_item_product_price)),
+q AS (SELECT count(profit_per_order) AS n, quantile_cont(profit_per_order, 0.25) AS q1, quantile_cont(profit_per_order, 0.75) AS q3
+      FROM crit WHERE profit_per_order IS NOT NULL AND NOT isnan(profit_per_order))
+SELECT n, q1, q3, q3 - q1 AS iqr, q1 - 100 * (q3 - q1) AS lower_fence, q3 + 10 * (q3 - q1) AS upper_fence FROM q
+"""
+
+PAYMENT_TYPE_DOMAIN_SQL = """
+SELECT payment_type,
+       CASE WHEN upper(payment_type) IN ('CASH', 'DEBIT', 'PAYMENT', 'TRANSFER') THEN upper(payment_type) END AS cleaned,
+       count(*) AS lines
+FROM delivery_raw GROUP BY payment_type
+"""
+
+PARSE_DELIVERY_DATES_SQL = """
+WITH p AS (
+  SELECT extract_file, line_no, order_state,
+    TRY_CAST(regexp_extract(trim(split_part(order_date, '+', 1)), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS o,
+    TRY_CAST(regexp_extract(trim(split_part(shipping_date, '+', 1)), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS s
+  FROM delivery_raw)
+SELECT extract_file, line_no, o AS order_date_parsed, s AS shipping_date_parsed,
+       coalesce(s >= o, false) AS temporal_ok,
+       CASE WHEN s >= o THEN CAST(s - o AS INTEGER) END AS delivery_time,
+       strftime(s, '%Y-%m-%d') || '_' || order_state AS weather_join_key
+FROM p
+"""

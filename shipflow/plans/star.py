@@ -9,11 +9,7 @@ from shipflow.plans import inputs
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lines = warehouse.normalize_columns(inputs.enriched(spark, data_dir))
-    load_time = inputs.logical_load_time(inputs.raw(spark, data_dir))
-    if name == "dim_time":
-        return warehouse.build_dim_time(lines, load_time)
-    return warehouse.build_dimension(lines, warehouse.DIMENSIONS[name], load_time)
+    return inputs.star(spark, data_dir)[name]
 
 
 def dim_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +52,20 @@ def ml_view(spark: SparkSession, data_dir: str) -> DataFrame:
     view = warehouse.ml_view(inputs.star(spark, data_dir))
     view.createOrReplaceTempView("ml_view")
     return spark.table("ml_view")
+
+
+def _market_sql() -> str:
+    from shipflow.plans.etl import CLEANED_LINES_SQL
+
+    return f"""
+WITH cleaned AS ({CLEANED_LINES_SQL}),
+firsts AS (
+  SELECT market, arg_min(order_region, (extract_file, line_no)) AS order_region,
+         min((extract_file, line_no)) AS first_line
+  FROM cleaned GROUP BY market)
+SELECT row_number() OVER (ORDER BY first_line) AS market_key, market, order_region FROM firsts
+"""
+
+
+# DuckDB statement of the market dimension (without created_at) over delivery_raw.
+DIM_MARKET_SQL = _market_sql()

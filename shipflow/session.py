@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -76,11 +77,13 @@ def new_run_path(spark: SparkSession, job: str) -> str:
     return work_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of a frame that several outputs reuse.
 
-    A reliable checkpoint writes to the shared folder, so later stages read
-    the stored rows even if the executors that computed them are lost.
+    The rows are written once as Parquet to a fresh folder under the shared
+    folder and read back, so later stages read the stored rows, columnar
+    and pruned, even if the executors that computed them are lost.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_run_path(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
