@@ -21,14 +21,22 @@ ACCURACY = 100_000
 
 
 def _value_at(rank: Column, i: int) -> Column:
-    """The value at a 0-based rank, from one bracket's counts and contents."""
+    """The value at a 0-based rank, from one bracket's counts and contents.
+
+    The sketch can place a bracket edge one position past the wanted rank
+    (its ranks count from p*n, the interpolation from p*(n-1)), so the
+    nearest values just outside the bracket are kept as well.
+    """
     below, eq_lo, eq_hi, inside = (F.col(f"_below{i}"), F.col(f"_eqlo{i}"), F.col(f"_eqhi{i}"), F.col(f"_in{i}"))
     k = rank - below
+    upto_hi = eq_lo + F.size(inside) + eq_hi
     return (
-        F.when(k < 0, F.lit(None))
+        F.when(k < -1, F.lit(None))
+        .when(k == -1, F.col(f"_prev{i}"))
         .when(k < eq_lo, F.col(f"_lo{i}"))
         .when(k < eq_lo + F.size(inside), F.get(inside, (k - eq_lo).cast("int")))
-        .when(k < eq_lo + F.size(inside) + eq_hi, F.col(f"_hi{i}"))
+        .when(k < upto_hi, F.col(f"_hi{i}"))
+        .when(k == upto_hi, F.col(f"_next{i}"))
     )
 
 
@@ -78,6 +86,8 @@ def grouped_exact_quantiles(
             F.count_if(x == lo).alias(f"_eqlo{i}"),
             F.count_if((x == hi) & (hi != lo)).alias(f"_eqhi{i}"),
             F.sort_array(F.collect_list(F.when((x > lo) & (x < hi), x))).alias(f"_in{i}"),
+            F.max(F.when(x < lo, x)).alias(f"_prev{i}"),
+            F.min(F.when(x > hi, x)).alias(f"_next{i}"),
         ]
     counted = joined.groupBy(*groups).agg(*aggs)
     outs = []

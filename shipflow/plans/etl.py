@@ -220,11 +220,16 @@ def write_extract_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Marker no written field equals: an unquoted empty field is NULL and a quoted
+# empty field stays the empty string.
+_NO_NULL_TEXT = "\u0000null\u0000"
+
+
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV extracts with the declared schema, no inference; a missing path fails."""
     from shipflow.schema import RAW_SCHEMA
 
-    return spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).option("nullValue", _NO_NULL_TEXT).csv(path)
 
 
 def delivery_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
