@@ -111,3 +111,83 @@ def market_mode_delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.cumulative_market_sales(_view(spark, data_dir))
+
+
+# DuckDB statements of the dashboard figures over delivery_raw, for the tests.
+# The working view: each cleaned line with its market and mode, the segment
+# of its customer's first line, its shipping date as the order date, and the
+# delay flag.
+BI_VIEW_SQL = f"""
+WITH cleaned AS ({CLEANED_LINES_SQL}),
+seg AS (SELECT customer_id, arg_min(customer_segment, (extract_file, line_no)) AS customer_segment
+        FROM cleaned GROUP BY customer_id)
+SELECT c.extract_file, c.line_no, c.market, c.shipping_mode, s.customer_segment,
+       c.shipping_date_parsed AS order_date, c.sales, c.profit_per_order, c.order_item_quantity,
+       CASE WHEN c.delivery_status_binary = 1 THEN 1 ELSE 0 END AS delayed
+FROM cleaned c LEFT JOIN seg s ON c.customer_id IS NOT DISTINCT FROM s.customer_id
+"""
+
+MARKET_PERFORMANCE_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT market,
+       CAST(coalesce(round_even(sum(CAST(sales AS DECIMAL(38,4))), 2), 0) AS DOUBLE) AS total_sales,
+       CAST(coalesce(round_even(sum(CAST(profit_per_order AS DECIMAL(38,4))), 2), 0) AS DOUBLE) AS total_profit,
+       count(order_item_quantity) AS order_count, sum(delayed) AS delayed_count,
+       sum(delayed) / count(*) AS delay_rate, round_even(sum(delayed) / count(*), 2) AS delay_rate_rounded
+FROM v WHERE market IS NOT NULL GROUP BY market
+"""
+
+KPI_SUMMARY_SQL = f"""
+WITH v AS ({BI_VIEW_SQL}), d AS (SELECT * FROM v WHERE market IS NOT NULL AND shipping_mode IS NOT NULL AND order_date IS NOT NULL)
+SELECT count(*) AS rows,
+       coalesce(CAST(sum(CAST(sales AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_sales,
+       coalesce(CAST(sum(CAST(profit_per_order AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_profit,
+       coalesce(sum(delayed), 0) AS delayed_count,
+       CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) - coalesce(sum(delayed), 0)) / count(*) END AS on_time_rate
+FROM d
+"""
+
+SEGMENT_SUMMARY_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT customer_segment,
+       coalesce(CAST(sum(CAST(sales AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_sales,
+       coalesce(CAST(sum(CAST(profit_per_order AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_profit,
+       count(order_item_quantity) AS order_count
+FROM v WHERE customer_segment IS NOT NULL GROUP BY customer_segment
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT strftime(order_date, '%Y-%m') AS month,
+       coalesce(CAST(sum(CAST(sales AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_sales,
+       coalesce(CAST(sum(CAST(profit_per_order AS DECIMAL(38,4))) AS DOUBLE), 0) AS total_profit,
+       avg(delayed) AS delay_rate, count(order_item_quantity) AS order_count
+FROM v WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+SHIPPING_MODE_ANALYSIS_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT shipping_mode, round_even(avg(sales), 2) AS avg_sales, round_even(avg(profit_per_order), 2) AS avg_profit,
+       count(order_item_quantity) AS order_count,
+       CASE WHEN sum(order_item_quantity) = 0 THEN NULL
+            ELSE CAST(sum(CAST(sales AS DECIMAL(38,4))) AS DOUBLE) / sum(order_item_quantity) END AS sales_per_unit
+FROM v WHERE shipping_mode IS NOT NULL GROUP BY shipping_mode
+"""
+
+MARKET_MODE_DELAY_MATRIX_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT market, count(*) AS rows,
+       sum(delayed) FILTER (WHERE shipping_mode = 'Standard Class') / count(*) FILTER (WHERE shipping_mode = 'Standard Class') AS standard_class,
+       sum(delayed) FILTER (WHERE shipping_mode = 'Second Class') / count(*) FILTER (WHERE shipping_mode = 'Second Class') AS second_class,
+       sum(delayed) FILTER (WHERE shipping_mode = 'First Class') / count(*) FILTER (WHERE shipping_mode = 'First Class') AS first_class,
+       sum(delayed) FILTER (WHERE shipping_mode = 'Same Day') / count(*) FILTER (WHERE shipping_mode = 'Same Day') AS same_day
+FROM v WHERE market IS NOT NULL GROUP BY market
+"""
+
+DELAY_RATE_ROLLUP_SQL = f"""
+WITH v AS ({BI_VIEW_SQL})
+SELECT market, shipping_mode, year(order_date) AS year,
+       3 - bit_count(CAST(grouping(market, shipping_mode, year(order_date)) AS INTEGER)) AS grouping_level,
+       count(*) AS rows, sum(delayed) AS delayed_count, sum(delayed) / count(*) AS delay_rate
+FROM v GROUP BY CUBE (market, shipping_mode, year(order_date))
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shipflow.plans import analytics, reports, star, weather
+from shipflow.plans import analytics, dashboard, reports, star, weather
 from tests.compare import assert_same_rows, rows_of
 
 CASES = [
@@ -16,6 +16,13 @@ CASES = [
     (weather.latest_weather_lookup, weather.LATEST_WEATHER_LOOKUP_SQL),
     (analytics.customer_order_gaps, analytics.CUSTOMER_ORDER_GAPS_SQL),
     (star.dim_market, star.DIM_MARKET_SQL),
+    (dashboard.market_performance, dashboard.MARKET_PERFORMANCE_SQL),
+    (dashboard.kpi_summary, dashboard.KPI_SUMMARY_SQL),
+    (dashboard.segment_summary, dashboard.SEGMENT_SUMMARY_SQL),
+    (dashboard.monthly_trend, dashboard.MONTHLY_TREND_SQL),
+    (dashboard.shipping_mode_analysis, dashboard.SHIPPING_MODE_ANALYSIS_SQL),
+    (dashboard.market_mode_delay_matrix, dashboard.MARKET_MODE_DELAY_MATRIX_SQL),
+    (dashboard.delay_rate_rollup, dashboard.DELAY_RATE_ROLLUP_SQL),
 ]
 
 
