@@ -11,21 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.operators.cleaning import clean_and_audit
-from shipflow.operators.enrichment import (
-    distinct_coordinates,
-    enrich_with_weather,
-    weather_lookup_table,
-)
 from shipflow.plans import inputs
 from shipflow.session import new_run_path, work_path
 from shipflow.sources.catalog import reload_table, replace_table
-from shipflow.sources.tables import (
-    read_marker,
-    read_weather_responses,
-    write_marker,
-    write_parquet,
-)
+from shipflow.sources.tables import read_marker, write_marker, write_parquet
 
 RAW_TABLE = "staging.raw_delivery_data"
 CLEANED_TABLE = "staging.cleaned_delivery_data"
@@ -59,9 +48,8 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails on empty input.
     """
-    cleaned, audit = clean_and_audit(inputs.raw(spark, data_dir))
-    replace_table(audit, AUDIT_TABLE)
-    return replace_table(cleaned, CLEANED_TABLE)
+    replace_table(inputs.cleaning_audit(spark, data_dir), AUDIT_TABLE)
+    return replace_table(inputs.cleaned(spark, data_dir), CLEANED_TABLE)
 
 
 def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +58,8 @@ def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup result for each distinct needed coordinate is stored before
     the join; the enriched table is written to staging and as Parquet.
     """
-    cleaned = inputs.cleaned(spark, data_dir)
-    needed = distinct_coordinates(cleaned).select("lat", "lon")
-    lookup = weather_lookup_table(read_weather_responses(spark, data_dir)).join(needed, ["lat", "lon"], "left_semi")
-    stored = replace_table(lookup, LOOKUP_TABLE)
-    enriched = replace_table(enrich_with_weather(cleaned, stored), ENRICHED_TABLE)
+    replace_table(inputs.weather_lookup(spark, data_dir), LOOKUP_TABLE)
+    enriched = replace_table(inputs.enriched(spark, data_dir), ENRICHED_TABLE)
     write_parquet(enriched, work_path(spark, "parquet", "enriched"))
     return enriched
 
@@ -106,10 +91,14 @@ def current_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the star schema; returns the published fact."""
-    enriched = enrich_deliveries_weather(spark, data_dir)
-    base = work_path(spark, "star")
-    written = publish_star_schema(enriched, base, inputs.logical_load_time(inputs.raw(spark, data_dir)))
+    """Refresh of the star schema; returns the published fact.
+
+    The eight tables are published together for each version of the input
+    files (see ``inputs.star``): a rerun on the same extracts finds them
+    complete and identical, a stopped run leaves no current tables behind.
+    """
+    enrich_deliveries_weather(spark, data_dir)
+    written = inputs.star(spark, data_dir)
     for name, df in written.items():
         df.createOrReplaceTempView(name)
     return written["fact_shipments"]
@@ -121,7 +110,7 @@ def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "star")
     publish_star_schema(enriched, base, inputs.logical_load_time(inputs.raw(spark, data_dir)))
     back = current_star(spark, base)
-    back["enriched"] = spark.read.parquet(work_path(spark, "parquet", "enriched"))
+    back["enriched"] = write_parquet(enriched, work_path(spark, "parquet", "enriched_copy"))
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in back.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -17,8 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.operators.cleaning import clean_deliveries
-from shipflow.operators.enrichment import enrich_with_weather, weather_lookup_table
+from shipflow.operators.cleaning import clean_and_audit
+from shipflow.operators.enrichment import distinct_coordinates, enrich_with_weather, weather_lookup_table
 from shipflow.operators.warehouse import DIMENSIONS, build_dim_time, build_dimension, build_fact, normalize_columns
 from shipflow.session import new_run_path, work_path
 from shipflow.sources.tables import (
@@ -77,19 +77,40 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery_raw(spark, data_dir)
 
 
+def _cleaning(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame]:
+        cleaned_lines, audit = clean_and_audit(raw(spark, data_dir))
+        return {"cleaned": cleaned_lines, "audit": audit}
+
+    return published(spark, "cleaned", data_dir, ["delivery_raw"], build)
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines, published once per version of the raw extracts."""
-    return published(
-        spark, "cleaned", data_dir, ["delivery_raw"], lambda: {"cleaned": clean_deliveries(raw(spark, data_dir))}
-    )["cleaned"]
+    return _cleaning(spark, data_dir)["cleaned"]
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-rule audit of the published cleaning."""
+    return _cleaning(spark, data_dir)["audit"]
+
+
+def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup results for the coordinates the cleaned lines need, stored before any join."""
+
+    def build() -> dict[str, DataFrame]:
+        needed = distinct_coordinates(cleaned(spark, data_dir)).select("lat", "lon")
+        lookup = weather_lookup_table(read_weather_responses(spark, data_dir))
+        return {"lookup": lookup.join(needed, ["lat", "lon"], "left_semi")}
+
+    return published(spark, "weather_lookup", data_dir, ["delivery_raw", "weather_responses"], build)["lookup"]
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines with weather, published once per version of both inputs."""
 
     def build() -> dict[str, DataFrame]:
-        lookup = weather_lookup_table(read_weather_responses(spark, data_dir))
-        return {"enriched": enrich_with_weather(cleaned(spark, data_dir), lookup)}
+        return {"enriched": enrich_with_weather(cleaned(spark, data_dir), weather_lookup(spark, data_dir))}
 
     return published(spark, "enriched", data_dir, ["delivery_raw", "weather_responses"], build)["enriched"]
 

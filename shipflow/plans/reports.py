@@ -90,7 +90,7 @@ def payment_type_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and left per cleaning rule, in order."""
-    return cleaning.cleaning_audit(inputs.raw(spark, data_dir))
+    return inputs.cleaning_audit(spark, data_dir)
 
 
 def conform_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
