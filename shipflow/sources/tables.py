@@ -107,3 +107,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(target):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(target))
+
+
+def read_star_tables(
+    spark: SparkSession, base: str, names: list[str], required: tuple[str, ...] = ("fact_shipments",)
+) -> dict[str, DataFrame | None]:
+    """Published tables under ``base``; a missing optional table reads as None.
+
+    A missing required table (the fact) fails the job; the dashboard then
+    leaves the columns of a missing dimension NULL.
+    """
+    out: dict[str, DataFrame | None] = {}
+    for name in names:
+        path = f"{base}/{name}"
+        if path_exists(spark, path):
+            out[name] = spark.read.parquet(path)
+        elif name in required:
+            raise FileNotFoundError(f"required table missing: {path}")
+        else:
+            out[name] = None
+    return out
