@@ -127,7 +127,7 @@ def minority_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 of the delayed class per stratified fold for the best known setting."""
     return training.cross_validated_f1(
-        _train_rows(spark, data_dir), training.REFERENCE_BEST, folds=5, seed=SEED, max_trees=TREE_CAP
+        _train_rows(spark, data_dir), training.BEST_KNOWN_SETTING, folds=5, seed=SEED, max_trees=TREE_CAP
     )
 
 
@@ -145,8 +145,8 @@ def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted boosted trees fit on the training side; scores of the test side."""
     split, vocab = _split(spark, data_dir)
     train = sampling.with_class_weight(split.filter(F.col("side") == "train"))
-    model = training.fit(train, training.REFERENCE_BEST, SEED, weight_col="weight", max_trees=TREE_CAP)
-    training.save_model(model, work_path(spark, "models", "gbt_weighted"), vocab.values, training.REFERENCE_BEST)
+    model = training.fit(train, training.BEST_KNOWN_SETTING, SEED, weight_col="weight", max_trees=TREE_CAP)
+    training.save_model(model, work_path(spark, "models", "gbt_weighted"), vocab.values, training.BEST_KNOWN_SETTING)
     scored = training.predict(model, split.filter(F.col("side") == "test"))
     return scored.select("extract_file", "line_no", "is_delayed", "prob_delayed", "prediction")
 
