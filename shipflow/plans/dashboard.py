@@ -191,3 +191,13 @@ SELECT market, shipping_mode, year(order_date) AS year,
        count(*) AS rows, sum(delayed) AS delayed_count, sum(delayed) / count(*) AS delay_rate
 FROM v GROUP BY CUBE (market, shipping_mode, year(order_date))
 """
+
+CUMULATIVE_MARKET_SALES_SQL = f"""
+WITH v AS ({BI_VIEW_SQL}),
+m AS (SELECT market, strftime(order_date, '%Y-%m') AS month, coalesce(sum(CAST(sales AS DECIMAL(38,4))), 0) AS s
+      FROM v WHERE market IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT market, month, CAST(s AS DOUBLE) AS month_sales,
+       CAST(sum(s) OVER (PARTITION BY market ORDER BY month) AS DOUBLE) AS running_sales,
+       CAST(sum(s) OVER (PARTITION BY market, substr(month, 1, 4) ORDER BY month) AS DOUBLE) AS ytd_sales
+FROM m
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shipflow.plans import analytics, dashboard, reports, star, weather
+from shipflow.plans import analytics, dashboard, etl, reports, star, weather
 from tests.compare import assert_same_rows, rows_of
 
 CASES = [
@@ -23,9 +23,45 @@ CASES = [
     (dashboard.shipping_mode_analysis, dashboard.SHIPPING_MODE_ANALYSIS_SQL),
     (dashboard.market_mode_delay_matrix, dashboard.MARKET_MODE_DELAY_MATRIX_SQL),
     (dashboard.delay_rate_rollup, dashboard.DELAY_RATE_ROLLUP_SQL),
+    (dashboard.cumulative_market_sales, dashboard.CUMULATIVE_MARKET_SALES_SQL),
+    (analytics.late_arriving_lines, analytics.LATE_ARRIVING_LINES_SQL),
+    (analytics.top_late_states_per_market, analytics.TOP_LATE_STATES_PER_MARKET_SQL),
+    (analytics.product_delay_leaderboard, analytics.PRODUCT_DELAY_LEADERBOARD_SQL),
+    (analytics.customer_concentration, analytics.CUSTOMER_CONCENTRATION_SQL),
 ]
 
 
+def test_distinct_customer_sketch_within_error(spark, sf001, duck):
+    got = {(r["market"], r["month"]): (r["customers"], r["rows"]) for r in analytics.approx_distinct_customers(spark, sf001).collect()}
+    exact = duck.sql(
+        f"WITH cleaned AS ({etl.CLEANED_LINES_SQL}) SELECT market, strftime(order_date_parsed, '%Y-%m') AS month, "
+        "count(DISTINCT customer_id) AS c, count(*) AS n FROM cleaned "
+        "WHERE market IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2"
+    ).fetchall()
+    assert len(got) == len(exact)
+    for market, month, c, n in exact:
+        est, rows = got[(market, month)]
+        assert rows == n
+        assert abs(est - c) <= (2 if c <= 1000 else 0.05 * c)
+
+
+def test_delivery_time_percentiles_within_rank_error(spark, sf001, duck):
+    got = analytics.approx_delivery_time_quantiles(spark, sf001).collect()
+    values = {}
+    for mode, t in duck.sql(
+        f"WITH cleaned AS ({etl.CLEANED_LINES_SQL}) SELECT shipping_mode, delivery_time FROM cleaned WHERE shipping_mode IS NOT NULL"
+    ).fetchall():
+        values.setdefault(mode, []).append(t)
+    for r in got:
+        vals = sorted(values[r["shipping_mode"]])
+        n = len(vals)
+        assert r["rows"] == n and r["days"] in vals
+        lo = sum(1 for v in vals if v < r["days"])
+        hi = sum(1 for v in vals if v <= r["days"])
+        target = r["p"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, duck, job, sql):
     got = job(spark, sf001)
