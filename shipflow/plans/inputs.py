@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,12 @@ def published(
     run = read_marker(spark, marker)
     if run is None:
         run = new_run_path(spark, stage)
-        for name, df in build().items():
+
+        def write(name: str, df: DataFrame) -> DataFrame:
             df.write.mode("overwrite").parquet(f"{run}/{name}")
+            return df
+
+        _concurrently(write, build())
         write_marker(spark, marker, run)
     run = run.strip()
     return {name: spark.read.parquet(f"{run}/{name}") for name in _names(spark, run)}
@@ -132,14 +137,22 @@ def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
 def build_star(lines: DataFrame, load_time: dt.datetime, publish: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """Dimensions first, each published; the fact resolves keys against the published dimensions."""
     e = normalize_columns(lines)
-    out: dict[str, DataFrame] = {}
-    for name, spec in DIMENSIONS.items():
-        out[name] = publish(name, build_dimension(e, spec, load_time))
-    out["dim_time"] = publish("dim_time", build_dim_time(e, load_time))
+    plans = {name: build_dimension(e, spec, load_time) for name, spec in DIMENSIONS.items()}
+    plans["dim_time"] = build_dim_time(e, load_time)
+    # The dimensions are independent jobs, each small next to the cluster:
+    # submitted together, they share the executors instead of queueing.
+    out = _concurrently(publish, plans)
     out["fact_shipments"] = publish("fact_shipments", build_fact(e, out))
     return out
 
 
+def _concurrently(publish: Callable[[str, DataFrame], DataFrame], plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Run one publishing job per frame from its own thread; errors propagate."""
+    with ThreadPoolExecutor(max_workers=max(1, len(plans))) as pool:
+        futures = {name: pool.submit(publish, name, df) for name, df in plans.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The eight star tables, published once per version of the inputs."""
     marker = work_path(
