@@ -102,7 +102,8 @@ def approx_delivery_time_quantiles(cleaned: DataFrame, probs=(0.5, 0.9, 0.99), a
 
 def late_arriving_lines(raw: DataFrame) -> DataFrame:
     """Lines by extract month and how long after shipping they reached an extract."""
-    lines = raw.dropDuplicates(["extract_file", "line_no"])
+    # Copies share (extract_file, line_no); only three columns cross the shuffle.
+    lines = raw.select("extract_file", "line_no", "shipping_date").dropDuplicates(["extract_file", "line_no"])
     extract_day = F.to_date(F.regexp_extract("extract_file", r"(\d{8})", 1), "yyyyMMdd")
     lag = F.datediff(extract_day, written_date("shipping_date"))
     band = (
