@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm import line_dedup, quality, sentencepiece_codec, sharding, toxicity, url_filter, vector_search
+from shipflow.llm import line_dedup, ngram_join, quality, sentencepiece_codec, sharding, toxicity, url_filter, vector_search
 from shipflow.sources.tables import read_table
 
 SHARDS = 40
@@ -78,3 +78,8 @@ def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when lines that many documents share are dropped."""
     kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share most of their five-word runs."""
+    return ngram_join.link_similar(read_table(spark, data_dir, "documents"))
