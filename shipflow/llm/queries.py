@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm import line_dedup, ngram_join, quality, sentencepiece_codec, sharding, toxicity, url_filter, vector_search
+from shipflow.llm import decontamination, html_text, line_dedup, ngram_join, quality, sentencepiece_codec, sharding, toxicity, url_filter, vector_search
 from shipflow.sources.tables import read_table
 
 SHARDS = 40
@@ -83,3 +83,13 @@ def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share most of their five-word runs."""
     return ngram_join.link_similar(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
