@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.llm.components import connected_components
+from shipflow.llm.id_joins import only, without
 from shipflow.llm.words import hash_shingles, hash_words, mix, text_slices
 from shipflow.session import materialize
 
@@ -35,7 +36,6 @@ WORDS = 5
 PERCENT = 80  # of the union that two linked documents must share
 COUNTER_BITS = 18
 LARGEST_SMALL_SET = 400
-MOST_SENT_IDS = 1_000_000
 _LEVEL_SHIFT = 60
 
 
@@ -148,15 +148,13 @@ def _may_link(n: Column, before: Column, other_n: Column, other_before: Column,
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, table, common: float, percent: int) -> DataFrame:
     """The pairs a, b whose whole sets are similar enough."""
     pairs = materialize(pairs, "pairs")
-    wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_document_sets(batch.column("text"), words, table.value, common))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets)], names=["doc_id", "grams"])
 
-    few = wanted.count() <= MOST_SENT_IDS
-    texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    texts = only(docs, pairs.select("a").union(pairs.select("b")))
     sets = materialize(texts.mapInArrow(whole, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, grams array<long>"), "sets")
     both = pairs.join(sets.toDF("b", "gb"), "b").join(sets.toDF("a", "ga"), "a")
     shared = F.size(F.array_intersect("ga", "gb"))
@@ -206,6 +204,15 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     return members.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The documents, with all their columns, but of each group of linked ones only that with the smallest doc_id.
+
+    Rows that repeat a doc_id stay or go together, and those without one stay.
+    """
+    groups = link_similar(docs, words, percent)
+    return without(docs, groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+
+
 def _apart(listed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b that share a list and could be similar, but aren't in one group yet."""
     joined = listed.join(groups, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
