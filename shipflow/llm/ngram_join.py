@@ -37,6 +37,7 @@ PERCENT = 80  # of the union that two linked documents must share
 COUNTER_BITS = 18
 LARGEST_SMALL_SET = 400
 _LEVEL_SHIFT = 60
+_MARKS = 512
 
 
 def _counts(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
@@ -87,57 +88,87 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *arrays]))
 
 
-def _heads(percent: int, words: int, table, common: float):
-    """Each document's set size, two sums that equal sets share, and the rarest n-grams."""
+def _head_size(n: int, percent: int) -> int:
+    """How many of a set's rarest n-grams to look at: similar sets share two of them."""
+    return n - -(-percent * n // 100) + 2
+
+
+def _describe(percent: int, words: int, table, common: float):
+    """Each document's set size, two sums that only equal sets share, the cost of scanning its lists, and its marks.
+
+    The marks are 512 bits, each telling whether an even or odd number of
+    n-grams fall on it. Two sets differ in at least as many n-grams as marks.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, heads = [], [], [], []
+            sizes, first, second, costs, marks = [], [], [], [], []
             for grams in _document_sets(batch.column("text"), words, table.value, common):
-                n = len(grams)
-                sizes.append(n)
-                first.append(mix(grams.astype(np.uint64)).sum(dtype=np.uint64).astype(np.int64))
-                second.append(mix(grams.astype(np.uint64) * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64))
-                heads.append(grams[: n - -(-percent * n // 100) + 2])
+                sizes.append(len(grams))
+                mixed = mix(grams.astype(np.uint64))
+                first.append(mixed.sum(dtype=np.uint64))
+                second.append((mixed * (mixed >> np.uint64(32))).sum(dtype=np.uint64))
+                levels = grams[: _head_size(len(grams), percent) - 1] >> _LEVEL_SHIFT
+                costs.append(float((1 + np.where(levels > 0, common * 2.0 ** (levels - 1), 1.0) / 2).sum()))
+                odd = np.bincount((mixed & np.uint64(_MARKS - 1)).astype(np.int64), minlength=_MARKS) & 1
+                marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), _lists(heads)],
-                names=["doc_id", "n", "a", "b", "head"],
+                [
+                    batch.column("doc_id"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(np.array(first, np.uint64).view(np.int64)),
+                    pa.array(np.array(second, np.uint64).view(np.int64)),
+                    pa.array(costs, pa.float64()),
+                    _lists(marks),
+                ],
+                names=["doc_id", "n", "a", "b", "cost", "marks"],
             )
 
     return describe
 
 
-def _boundary(sets: DataFrame, common: float) -> int:
+def _boundary(sets: DataFrame, percent: int) -> int:
     """The largest size of a small set: where listing pairs up to it and single n-grams beyond costs least."""
-    level = lambda x: F.shiftrightunsigned(x, _LEVEL_SHIFT)
-    length = lambda x: F.when(level(x) > 0, F.pow(F.lit(2.0), level(x) - 1) * common).otherwise(1.0)
-    scanned = F.aggregate("head", F.lit(0.0), lambda total, x: total + 1 + length(x) / 2)
-    listed = F.size("head") * (F.size("head") - 1) / 2
-    by_size = sets.filter(F.col("n") <= LARGEST_SMALL_SET).groupBy("n").agg(F.sum(listed).alias("listed"), F.sum(scanned).alias("scanned"))
+    by_size = sets.filter(F.col("n").between(1, LARGEST_SMALL_SET)).groupBy("n").agg(F.sum("cost").alias("scanned"), F.count("*").alias("sets"))
     best, saved, total = 0, 0.0, 0.0
     for row in by_size.orderBy("n").collect():
-        total += row["scanned"] - row["listed"]
+        total += row["scanned"] - row["sets"] * math.comb(_head_size(row["n"], percent), 2)
         if total > saved:
             best, saved = row["n"], total
     return best
 
 
-def _postings(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _list_sets(percent: int, words: int, table, common: float, boundary: int):
     """One row for each list a set stands in: key, doc, n, and how many of the set's n-grams come before."""
-    head = F.col("head")
-    single = F.transform(F.slice(head, 1, F.greatest(F.size(head) - 1, F.lit(1))), lambda x, i: F.struct(x.alias("key"), i.alias("before")))
-    double = F.flatten(
-        F.transform(
-            head,
-            lambda x, i: F.transform(
-                F.slice(head, 1, i), lambda y: F.struct(F.xxhash64(x, y).alias("key"), (i - 1).alias("before"))
-            ),
-        )
-    )
     # A set just below the boundary may match one above it, so it stands in both kinds of list.
-    large = sets.filter(F.col("n") >= math.ceil((boundary + 1) * percent / 100)).select("doc", "n", F.explode(single).alias("at"))
-    small = sets.filter(F.col("n") <= boundary).select("doc", "n", F.explode(double).alias("at"))
-    return large.union(small).select("at.key", "doc", "n", "at.before")
+    large_from = math.ceil((boundary + 1) * percent / 100)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+            for text, grams in enumerate(_document_sets(batch.column("text"), words, table.value, common)):
+                n = len(grams)
+                head = grams[: _head_size(n, percent)]
+                if n >= large_from:
+                    single = head[: max(_head_size(n, percent) - 1, 1)]
+                    rows.append((text, n, single, np.arange(len(single))))
+                if n <= boundary:
+                    low, high = np.triu_indices(len(head), 1)
+                    double = mix(head[low].astype(np.uint64) * np.uint64(3) + mix(head[high].astype(np.uint64)))
+                    rows.append((text, n, double.view(np.int64), high - 1))
+            counts = [len(keys) for *_, keys, _ in rows]
+            none = np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([none, *(keys for *_, keys, _ in rows)])),
+                    batch.column("doc_id").take(pa.array(np.repeat(np.array([r[0] for r in rows], np.int64), counts))),
+                    pa.array(np.repeat(np.array([r[1] for r in rows], np.int32), counts)),
+                    pa.array(np.concatenate([none, *(before for *_, before in rows)]).astype(np.int32)),
+                ],
+                names=["key", "doc", "n", "before"],
+            )
+
+    return post
 
 
 def _may_link(n: Column, before: Column, other_n: Column, other_before: Column, percent: int) -> Column:
@@ -145,9 +176,13 @@ def _may_link(n: Column, before: Column, other_n: Column, other_before: Column,
     return F.least(n - before, other_n - other_before) * (100 + percent) >= (n + other_n) * percent
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, words: int, table, common: float, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, words: int, table, common: float, percent: int) -> DataFrame:
     """The pairs a, b whose whole sets are similar enough."""
-    pairs = materialize(pairs, "pairs")
+    # Their marks rule most others out before any whole set is fetched.
+    own = described.select("doc_id", "n", "marks")
+    marked = pairs.join(own.toDF("a", "na", "ma"), "a").join(own.toDF("b", "nb", "mb"), "b")
+    differ = F.aggregate(F.zip_with("ma", "mb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    pairs = materialize(marked.filter(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).select("a", "b"), "pairs")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,25 +211,27 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     table = docs.sparkSession.sparkContext.broadcast(counters)
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
-        docs.mapInArrow(_heads(percent, words, table, common), f"doc_id {kind}, n long, a long, b long, head array<long>"), "heads"
+        docs.mapInArrow(
+            _describe(percent, words, table, common), f"doc_id {kind}, n long, a long, b long, cost double, marks array<long>"
+        ),
+        "described",
     )
-    # Equal sets have equal heads, so any of them will do.
-    equal = described.filter(F.col("n") > 0).groupBy("a", "b", "n")
-    sets = materialize(equal.agg(F.min("doc_id").alias("doc"), F.any_value("head").alias("head")), "classes")
+    sets = described.filter(F.col("n") > 0).groupBy("a", "b", "n").agg(F.min("doc_id").alias("doc"), F.any_value("cost").alias("cost"))
+    sets = materialize(sets, "sets")
 
+    post = _list_sets(percent, words, table, common, _boundary(sets, percent))
+    listed = only(docs, sets.select("doc")).mapInArrow(post, f"key long, doc {kind}, n int, before int")
     lists = Window.partitionBy("key").orderBy("before", "doc")
     hub = F.first(F.struct("doc", "n", "before")).over(lists)
-    listed = _postings(sets, _boundary(sets, common), percent).select(
-        "*", hub.alias("hub"), F.lead("doc").over(lists).isNotNull().alias("more")
-    )
+    listed = listed.select("*", hub.alias("hub"), F.lead("doc").over(lists).isNotNull().alias("more"))
     listed = materialize(listed.filter((F.col("doc") != F.col("hub.doc")) | F.col("more")).drop("more"), "lists")
 
     near = _may_link(F.col("n"), F.col("before"), F.col("hub.n"), F.col("hub.before"), percent) & (F.col("doc") != F.col("hub.doc"))
     tried = listed.filter(near).select(F.col("doc").alias("a"), F.col("hub.doc").alias("b")).distinct()
-    links = materialize(_similar(tried, docs, words, table, common, percent), "similar")
+    links = materialize(_similar(tried, described, docs, words, table, common, percent), "similar")
 
     groups = materialize(connected_components(links), "groups")
-    links = links.union(_similar(_apart(listed, groups, percent), docs, words, table, common, percent))
+    links = links.union(_similar(_apart(listed, groups, percent), described, docs, words, table, common, percent))
     groups = connected_components(links)
     members = described.select("doc_id", "n", "a", "b").join(
         sets.join(groups, sets["doc"] == groups["node"], "left").select("a", "b", "n", F.coalesce("component", "doc").alias("group")),
