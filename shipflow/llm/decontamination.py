@@ -143,7 +143,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     stored = f"{new_run_path(spark, 'items')}/blocks"
-    items.filter(F.col("text").isNotNull()).select("item_id", "text").write.option("maxRecordsPerFile", BLOCK_ITEMS).parquet(stored)
+    items = items.filter(F.col("text").isNotNull()).select("item_id", "text")
+    items.repartition(max(-(-items.count() // BLOCK_ITEMS), 1)).write.option("maxRecordsPerFile", BLOCK_ITEMS).parquet(stored)
     kind, item_kind = docs.schema["doc_id"].dataType, items.schema["item_id"].dataType
     schema = f"doc_id {kind.simpleString()}, item_id {item_kind.simpleString()}, similarity double, first_word int, n_words int"
     found = spark.createDataFrame([], schema)

@@ -34,10 +34,10 @@ from shipflow.session import materialize
 
 WORDS = 5
 PERCENT = 80  # of the union that two linked documents must share
-COUNTER_BITS = 18
+COUNTER_BITS = 17
 LARGEST_SMALL_SET = 400
 _LEVEL_SHIFT = 60
-_MARKS = 512
+_LEAST_MARKS = 512
 
 
 def _counts(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
@@ -96,8 +96,9 @@ def _head_size(n: int, percent: int) -> int:
 def _describe(percent: int, words: int, table, common: float):
     """Each document's set size, two sums that only equal sets share, the cost of scanning its lists, and its marks.
 
-    The marks are 512 bits, each telling whether an even or odd number of
-    n-grams fall on it. Two sets differ in at least as many n-grams as marks.
+    The marks are bits, at least as many as the set has n-grams, each telling
+    whether an even or odd number of n-grams fall on it. Two sets differ in at
+    least as many n-grams as marks.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,8 @@ def _describe(percent: int, words: int, table, common: float):
                 second.append((mixed * (mixed >> np.uint64(32))).sum(dtype=np.uint64))
                 levels = grams[: _head_size(len(grams), percent) - 1] >> _LEVEL_SHIFT
                 costs.append(float((1 + np.where(levels > 0, common * 2.0 ** (levels - 1), 1.0) / 2).sum()))
-                odd = np.bincount((mixed & np.uint64(_MARKS - 1)).astype(np.int64), minlength=_MARKS) & 1
+                bits = max(_LEAST_MARKS, 1 << (len(grams) - 1).bit_length()) if len(grams) else _LEAST_MARKS
+                odd = np.bincount((mixed & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -176,12 +178,20 @@ def _may_link(n: Column, before: Column, other_n: Column, other_before: Column,
     return F.least(n - before, other_n - other_before) * (100 + percent) >= (n + other_n) * percent
 
 
+def _halved(marks: Column, other: Column) -> Column:
+    """The marks folded onto half as many bits where the other set has fewer. Similar sets are one halving apart at most."""
+    half = F.size(other)
+    folded = F.zip_with(F.slice(marks, 1, half), F.slice(marks, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(marks) > half, folded).otherwise(marks)
+
+
 def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, words: int, table, common: float, percent: int) -> DataFrame:
     """The pairs a, b whose whole sets are similar enough."""
     # Their marks rule most others out before any whole set is fetched.
     own = described.select("doc_id", "n", "marks")
     marked = pairs.join(own.toDF("a", "na", "ma"), "a").join(own.toDF("b", "nb", "mb"), "b")
-    differ = F.aggregate(F.zip_with("ma", "mb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    a, b = _halved(F.col("ma"), F.col("mb")), _halved(F.col("mb"), F.col("ma"))
+    differ = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     pairs = materialize(marked.filter(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).select("a", "b"), "pairs")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

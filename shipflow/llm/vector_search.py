@@ -104,7 +104,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     spark = rows.sparkSession
     stored = f"{new_run_path(spark, 'queries')}/blocks"
     # A file holds one block, so the driver and the tasks never see more queries at once.
-    queries.write.option("maxRecordsPerFile", BLOCK_QUERIES).parquet(stored)
+    blocks = -(-queries.count() // BLOCK_QUERIES)
+    queries.repartition(max(blocks, 1)).write.option("maxRecordsPerFile", BLOCK_QUERIES).parquet(stored)
     found = spark.createDataFrame([], _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for file in sorted(spark.read.schema("vec_id long, vector array<double>").parquet(stored).inputFiles()):
