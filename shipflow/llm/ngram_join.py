@@ -98,12 +98,13 @@ def _describe(percent: int, words: int, table, common: float):
 
     The marks are bits, at least as many as the set has n-grams, each telling
     whether an even or odd number of n-grams fall on it. Two sets differ in at
-    least as many n-grams as marks.
+    least as many n-grams as marks. The brief marks are the same, folded onto
+    512 bits.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, costs, marks = [], [], [], [], []
+            sizes, first, second, costs, marks, brief = [], [], [], [], [], []
             for grams in _document_sets(batch.column("text"), words, table.value, common):
                 sizes.append(len(grams))
                 mixed = mix(grams.astype(np.uint64))
@@ -114,6 +115,7 @@ def _describe(percent: int, words: int, table, common: float):
                 bits = max(_LEAST_MARKS, 1 << (len(grams) - 1).bit_length()) if len(grams) else _LEAST_MARKS
                 odd = np.bincount((mixed & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                brief.append(np.packbits(odd.reshape(-1, _LEAST_MARKS).sum(axis=0) & 1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -122,8 +124,9 @@ def _describe(percent: int, words: int, table, common: float):
                     pa.array(np.array(second, np.uint64).view(np.int64)),
                     pa.array(costs, pa.float64()),
                     _lists(marks),
+                    _lists(brief),
                 ],
-                names=["doc_id", "n", "a", "b", "cost", "marks"],
+                names=["doc_id", "n", "a", "b", "cost", "marks", "brief"],
             )
 
     return describe
@@ -222,7 +225,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
         docs.mapInArrow(
-            _describe(percent, words, table, common), f"doc_id {kind}, n long, a long, b long, cost double, marks array<long>"
+            _describe(percent, words, table, common), f"doc_id {kind}, n long, a long, b long, cost double, marks array<long>, brief array<long>"
         ),
         "described",
     )
@@ -241,7 +244,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     links = materialize(_similar(tried, described, docs, words, table, common, percent), "similar")
 
     groups = materialize(connected_components(links), "groups")
-    links = links.union(_similar(_apart(listed, groups, percent), described, docs, words, table, common, percent))
+    links = links.union(_similar(_apart(listed, groups, described, percent), described, docs, words, table, common, percent))
     groups = connected_components(links)
     members = described.select("doc_id", "n", "a", "b").join(
         sets.join(groups, sets["doc"] == groups["node"], "left").select("a", "b", "n", F.coalesce("component", "doc").alias("group")),
@@ -260,19 +263,27 @@ def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     return without(docs, groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
-def _apart(listed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _apart(listed: DataFrame, groups: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b that share a list and could be similar, but aren't in one group yet."""
-    joined = listed.join(groups, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
-    rows = materialize(joined.select("key", "doc", "n", "before", "group", F.col("hub.doc").alias("hub")), "grouped")
+    words = _LEAST_MARKS // 64
+    marks = described.select(F.col("doc_id").alias("doc"), *[F.col("brief")[k].alias(f"m{k}") for k in range(words)])
+    joined = listed.join(groups.withColumnRenamed("node", "doc"), "doc", "left").join(marks, "doc")
+    rows = materialize(
+        joined.select("key", "doc", "n", "before", F.coalesce("component", "doc").alias("group"), F.col("hub.doc").alias("hub"), *marks.columns[1:]),
+        "grouped",
+    )
     main = rows.filter(F.col("doc") == F.col("hub")).select("key", F.col("group").alias("main"))
     rows = rows.join(main, "key")
     # Those outside the hub's group are few where the list holds near copies.
     x, y = rows.filter(F.col("group") != F.col("main")).alias("x"), rows.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.m{k}").bitwiseXOR(F.col(f"y.m{k}"))) for k in range(words)), F.lit(0))
     met = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.group") != F.col("y.group"))
         & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc")))
+        & (F.col("x.doc") != F.col("y.hub"))
+        & (F.col("y.doc") != F.col("y.hub"))
         & _may_link(F.col("x.n"), F.col("x.before"), F.col("y.n"), F.col("y.before"), percent)
+        & (differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
     )
-    pairs = x.join(y, met).filter((F.col("x.doc") != F.col("y.hub")) & (F.col("y.doc") != F.col("y.hub")))
-    return pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    return x.join(y, met).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
 _NORMAL, _BYTE = 1, 6
 _UNIGRAM = 1

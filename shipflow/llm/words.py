@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so powers can be divided out again
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -64,7 +64,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of a few MB (one text at least), so that work arrays stay small."""
+    """The texts in runs of about a MB (one text at least), so that work arrays stay small."""
     ends = text_bytes(texts)[1][1:]
     at = 0
     while at < len(texts):
