@@ -1,10 +1,10 @@
 """Incremental loads: extract files applied in file-name order, safe to restart.
 
 State lives in folders: one output folder per applied step and a log of
-applied files. A step writes its output, then logs its files; a stop in
-between leaves the files unlogged, so the rerun rewrites the same step
-folder and continues. Files already logged are skipped, which makes
-reapplying a file a no-op. Applying several files in one step gives the
+applied files. A step writes its output, then logs its files. Only logged
+steps count as stored: after a stop in between, the rerun writes that step
+anew and continues. Files already logged are skipped, which makes reapplying
+a file a no-op. Applying several files in one step gives the
 same result as applying them one by one, because within a step each key's
 first line is its smallest (extract_file, line_no).
 """
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from shipflow.operators.sequencing import number_by_line
 from shipflow.sources.tables import list_names, path_exists
 
+FILES_PER_STEP = 400  # a stop loses the work on this many files at most
+
 
 def applied_files(spark: SparkSession, state: str) -> set[str]:
     log = f"{state}/applied"
-    if not list_names(spark, log):
+    steps = [f"{log}/{n}" for n in list_names(spark, log) if path_exists(spark, f"{log}/{n}/_SUCCESS")]
+    if not steps:
         return set()
-    return {r["extract_file"] for r in spark.read.parquet(log).select("extract_file").collect()}
+    return {r["extract_file"] for r in spark.read.schema("extract_file string").parquet(*steps).collect()}
 
 
 def pending_files(lines: DataFrame, state: str) -> list[str]:
@@ -35,8 +38,8 @@ def pending_files(lines: DataFrame, state: str) -> list[str]:
 
 
 def _steps(spark: SparkSession, state: str, folder: str) -> list[str]:
-    base = f"{state}/{folder}"
-    return [f"{base}/{n}" for n in list_names(spark, base) if path_exists(spark, f"{base}/{n}/_SUCCESS")]
+    """Folders of the steps that are complete, which their log entry says."""
+    return [f"{state}/{folder}/{n}" for n in list_names(spark, f"{state}/applied") if path_exists(spark, f"{state}/applied/{n}/_SUCCESS")]
 
 
 def _log(spark: SparkSession, state: str, step: str, files: Sequence[str]) -> None:
@@ -54,16 +57,15 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "left_anti")
 
 
-def merge_first_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str], state: str, files_per_step: int | None = None) -> DataFrame:
+def merge_first_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str], state: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Current item table: first line per key over all applied files.
 
     ``lines`` carries normalized keys, extract_file, line_no and ``columns``.
     """
     spark = lines.sparkSession
     todo = pending_files(lines, state)
-    step_size = files_per_step or max(1, len(todo))
-    for i in range(0, len(todo), step_size):
-        chunk = todo[i : i + step_size]
+    for i in range(0, len(todo), files_per_step):
+        chunk = todo[i : i + files_per_step]
         step = f"step={chunk[0]}"
         batch = lines.filter(F.col("extract_file").isin(chunk))
         firsts = (
@@ -82,7 +84,7 @@ def merge_first_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[s
     return spark.read.parquet(*current)
 
 
-def merge_dimension_keys(lines: DataFrame, key: str, state: str, files_per_step: int | None = None) -> DataFrame:
+def merge_dimension_keys(lines: DataFrame, key: str, state: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Stable surrogate keys: members keep theirs, new members get the next numbers.
 
     Within a step, new members are numbered by their first line; the step's
@@ -90,9 +92,8 @@ def merge_dimension_keys(lines: DataFrame, key: str, state: str, files_per_step:
     """
     spark = lines.sparkSession
     todo = pending_files(lines, state)
-    step_size = files_per_step or max(1, len(todo))
-    for i in range(0, len(todo), step_size):
-        chunk = todo[i : i + step_size]
+    for i in range(0, len(todo), files_per_step):
+        chunk = todo[i : i + files_per_step]
         step = f"step={chunk[0]}"
         batch = lines.filter(F.col("extract_file").isin(chunk))
         firsts = batch.groupBy(key).agg(F.min(F.struct("extract_file", "line_no")).alias("_f")).select(key, "_f.*")

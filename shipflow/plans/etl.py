@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipflow.operators.incremental import FILES_PER_STEP, merge_dimension_keys, merge_first_lines
 from shipflow.plans import inputs
-from shipflow.session import new_run_path, work_path
+from shipflow.session import folder_key, new_run_path, work_path
 from shipflow.sources.catalog import reload_table, replace_table
 from shipflow.sources.tables import read_marker, write_marker, write_parquet
 
@@ -159,38 +160,29 @@ WHERE shipping_date_parsed >= order_date_parsed
 """
 
 
-def incremental_raw_merge(spark: SparkSession, data_dir: str, files_per_step: int | None = None) -> DataFrame:
+def incremental_raw_merge(spark: SparkSession, data_dir: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Apply extract files in name order to the current item table; first line per key wins.
 
     Applied files are logged, so a restart resumes at the first unapplied
     file and reapplying a file changes nothing.
     """
     from shipflow.operators.cleaning import normalize_ids
-    from shipflow.operators.incremental import merge_first_lines
     from shipflow.schema import ITEM_KEY
 
     lines = normalize_ids(inputs.raw(spark, data_dir), ITEM_KEY)
-    state = work_path(spark, "incremental", "raw_items", _key(data_dir))
+    state = work_path(spark, "incremental", "raw_items", folder_key(data_dir))
     merged = merge_first_lines(lines, ITEM_KEY, ["sales", "label", "payment_type"], state, files_per_step)
     return merged.select(*ITEM_KEY, "extract_file", "line_no", "sales", "label", "payment_type")
 
 
-def incremental_dimension_keys(spark: SparkSession, data_dir: str, files_per_step: int | None = None) -> DataFrame:
+def incremental_dimension_keys(spark: SparkSession, data_dir: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Customer keys kept stable while extracts arrive day by day."""
-    from shipflow.operators.incremental import merge_dimension_keys
-
     lines = inputs.enriched(spark, data_dir).select("customer_id", "extract_file", "line_no")
-    state = work_path(spark, "incremental", "dim_customer", _key(data_dir))
+    state = work_path(spark, "incremental", "dim_customer", folder_key(data_dir))
     members = merge_dimension_keys(lines, "customer_id", state, files_per_step)
     return members.select(F.col("surrogate_key").alias("customer_key"), "customer_id", "first_file")
 
 
-def _key(data_dir: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
-
-
 # CSV dialect of the extracts: header line, double quotes, embedded quotes
 # doubled, values kept with their spaces, line breaks allowed in values.
 CSV_OPTIONS = {

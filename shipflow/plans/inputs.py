@@ -26,6 +26,7 @@ from shipflow.sources.tables import (
     _fs_and_path,
     read_delivery_raw,
     read_marker,
+    read_star_tables,
     read_weather_responses,
     table_path,
     write_marker,
@@ -43,9 +44,12 @@ STAR_TABLES = [
 ]
 
 
+RULES_VERSION = 2  # raise it when a stage's rules change, so that older results are built anew
+
+
 def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
     """Version of the input tables: paths, sizes and modification times of their files."""
-    parts = []
+    parts = [f"rules {RULES_VERSION}"]
     for name in tables:
         fs, path = _fs_and_path(spark, table_path(data_dir, name))
         for st in fs.listStatus(path):
@@ -127,7 +131,7 @@ def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
     same ``created_at``; a file name without a date falls back to today.
     """
     day = raw_lines.select(
-        F.max(F.to_date(F.regexp_extract("extract_file", r"(\d{8})", 1), "yyyyMMdd")).alias("d")
+        F.max(F.try_to_date(F.regexp_extract("extract_file", r"(\d{8})", 1), "yyyyMMdd")).alias("d")
     ).first()["d"]
     if day is None:
         day = dt.date.today()
@@ -154,7 +158,7 @@ def _concurrently(publish: Callable[[str, DataFrame], DataFrame], plans: dict[st
 
 
 def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight star tables, published once per version of the inputs."""
+    """The eight star tables, published once per version of the inputs; None for a dimension that has gone missing."""
     marker = work_path(
         spark, "stages", f"star-{fingerprint(spark, data_dir, ['delivery_raw', 'weather_responses'])}", "CURRENT"
     )
@@ -168,5 +172,4 @@ def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
         build_star(enriched(spark, data_dir), logical_load_time(raw(spark, data_dir)), publish)
         write_marker(spark, marker, run)
-    run = run.strip()
-    return {name: spark.read.parquet(f"{run}/{name}") for name in STAR_TABLES}
+    return read_star_tables(spark, run.strip(), STAR_TABLES)

@@ -1,8 +1,8 @@
 """Model jobs: training table, splits, balancing, tuning, training and scoring.
 
-Tuning the full grid (50 settings x 5 folds of up to 1,000 trees) takes
-hours; the jobs take the trial count, folds and a tree cap as parameters,
-and their defaults here keep a daily run short.
+The search tries 50 settings of up to 1,000 trees in 5 folds each, which takes
+many hours; it is run when the model is to be tuned anew. Until then the daily
+jobs fit one small setting, DAILY_SETTING.
 """
 
 from __future__ import annotations
@@ -14,13 +14,10 @@ from shipflow.operators import features as fe
 from shipflow.operators import sampling, training
 from shipflow.plans import inputs
 from shipflow.schema import SHIPPING_MODES
-from shipflow.session import work_path
+from shipflow.session import folder_key, work_path
 from shipflow.sources.tables import path_exists, read_scoring_requests
 
-# Search size of the scheduled jobs: trials, folds and the tree cap per fit.
-SEARCH_TRIALS = 2
-SEARCH_FOLDS = 2
-TREE_CAP = 8
+DAILY_SETTING = training.TreeSetting(trees=8, depth=5, learning_rate=0.3, subsample=0.5, colsample=0.3)
 SEED = 42
 
 
@@ -89,7 +86,7 @@ def build_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ml_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table as a headered CSV and read it back."""
     dataset = _dataset(spark, data_dir)[0]
-    path = work_path(spark, "exports", "ml_dataset_csv")
+    path = work_path(spark, "exports", f"ml_dataset_csv-{folder_key(data_dir)}")
     dataset.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return spark.read.schema(dataset.schema).option("header", True).option("escape", '"').csv(path)
 
@@ -124,47 +121,54 @@ def minority_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.balance(_train_rows(spark, data_dir), SEED)
 
 
-def cross_validated_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """F1 of the delayed class per stratified fold for the best known setting."""
-    return training.cross_validated_f1(
-        _train_rows(spark, data_dir), training.BEST_KNOWN_SETTING, folds=5, seed=SEED, max_trees=TREE_CAP
-    )
+def cross_validated_f1(
+    spark: SparkSession, data_dir: str, setting: training.TreeSetting = DAILY_SETTING, folds: int = 5
+) -> DataFrame:
+    """F1 of the delayed class per stratified fold for one setting."""
+    return training.cross_validated_f1(_train_rows(spark, data_dir), setting, folds=folds, seed=SEED)
 
 
-def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5) -> DataFrame:
     """Sampled grid settings scored by cross-validated F1; the best is refit and recorded."""
     train = _train_rows(spark, data_dir).cache()
-    table, best = training.random_search(train, SEARCH_TRIALS, SEARCH_FOLDS, SEED, TREE_CAP)
-    model = training.fit(training.balance(train, SEED), best, SEED, max_trees=TREE_CAP)
-    path = work_path(spark, "models", "tuned")
+    table, best = training.random_search(train, trials, folds, SEED)
+    model = training.fit(training.balance(train, SEED), best, SEED)
+    path = work_path(spark, "models", f"tuned-{folder_key(data_dir)}")
     training.save_model(model, path, {}, best)
     return table
 
 
-def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_gbt_classifier(spark: SparkSession, data_dir: str, setting: training.TreeSetting = DAILY_SETTING) -> DataFrame:
     """Weighted boosted trees fit on the training side; scores of the test side."""
     split, vocab = _split(spark, data_dir)
     train = sampling.with_class_weight(split.filter(F.col("side") == "train"))
-    model = training.fit(train, training.BEST_KNOWN_SETTING, SEED, weight_col="weight", max_trees=TREE_CAP)
-    training.save_model(model, work_path(spark, "models", "gbt_weighted"), vocab.values, training.BEST_KNOWN_SETTING)
+    model = training.fit(train, setting, SEED, weight_col="weight")
+    training.save_model(model, work_path(spark, "models", f"gbt_weighted-{folder_key(data_dir)}"), vocab.values, setting)
     scored = training.predict(model, split.filter(F.col("side") == "test"))
     return scored.select("extract_file", "line_no", "is_delayed", "prob_delayed", "prediction")
 
 
-MODEL_DIR = ("models", "delay_model")
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "models", f"delay_model-{folder_key(data_dir)}")
+
 
+def train_delay_model(
+    spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5, setting: training.TreeSetting | None = None
+) -> DataFrame:
+    """Split, balance the training side, tune, refit, save, and report test metrics.
 
-def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, balance the training side, tune, refit, save, and report test metrics."""
+    With a setting given there is no search, and that setting is fitted.
+    """
     split, vocab = _split(spark, data_dir)
     split = split.cache()
     train = split.filter(F.col("side") == "train").drop("side")
     test = split.filter(F.col("side") == "test").drop("side")
-    trials, best = training.random_search(train, SEARCH_TRIALS, SEARCH_FOLDS, SEED, TREE_CAP)
-    model = training.fit(training.balance(train, SEED), best, SEED, max_trees=TREE_CAP)
-    path = work_path(spark, *MODEL_DIR)
-    training.save_model(model, path, vocab.values, best)
-    trials.coalesce(1).write.mode("overwrite").parquet(f"{path}/trials")
+    path = _model_path(spark, data_dir)
+    if setting is None:
+        tried, setting = training.random_search(train, trials, folds, SEED)
+        tried.coalesce(1).write.mode("overwrite").parquet(f"{path}/trials")
+    model = training.fit(training.balance(train, SEED), setting, SEED)
+    training.save_model(model, path, vocab.values, setting)
     scored = training.predict(model, test).withColumn("y", F.col("is_delayed")).withColumn("p", F.col("prob_delayed"))
     m = training.classification_metrics(scored).first()
     auc = training.roc_auc(scored).first()
@@ -191,9 +195,10 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str):
-    path = work_path(spark, *MODEL_DIR)
+    """The data folder's model; the first time, one of the daily setting is fitted and saved."""
+    path = _model_path(spark, data_dir)
     if not path_exists(spark, f"{path}/trees"):
-        train_delay_model(spark, data_dir)
+        train_delay_model(spark, data_dir, setting=DAILY_SETTING)
     return training.load_model(spark, path)
 
 
@@ -257,7 +262,7 @@ def score_delivery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(valid, F.col("prediction")).cast("int").alias("predicted"),
         F.when(valid, F.when(F.col("prediction") == 1, "Delayed").otherwise("On Time")).alias("risk_label"),
     )
-    path = work_path(spark, "scores", "requests")
+    path = work_path(spark, "scores", f"requests-{folder_key(data_dir)}")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -270,6 +275,6 @@ def score_all_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     vf = vf.withColumns({f"shipping_mode_{m}": F.coalesce((F.col("shipping_mode") == F.lit(m)).cast("int"), F.lit(0)) for m in modes})
     rows = training.with_features(fe.model_features(vf))
     scored = training.predict(model, rows).select("extract_file", "line_no", "prob_delayed", "prediction")
-    path = work_path(spark, "scores", "shipments")
+    path = work_path(spark, "scores", f"shipments-{folder_key(data_dir)}")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

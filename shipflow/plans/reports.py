@@ -57,7 +57,7 @@ def profit_rule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the profit rules drop: 'outlier' beyond the fences, else 'margin'."""
     survivors = _survivors(spark, data_dir)
     fences = cleaning.profit_fences(survivors)
-    inside = cleaning.within_fences(fences)
+    inside = F.coalesce(cleaning.within_fences(fences), F.lit(False))  # a missing profit lies outside
     reason = F.when(~inside, F.lit("outlier")).when(~cleaning.margin_ok(), F.lit("margin"))
     return (
         survivors.withColumn("reason", reason)

@@ -9,34 +9,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipflow.session import work_path
+from shipflow.session import folder_key, work_path
+from shipflow.sources.tables import table_path
 from shipflow.streaming import extract_streams as es
 
 
 def _folders(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    import hashlib
-
-    key = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
-    base = work_path(spark, "streams", f"{job}-{key}")
+    base = work_path(spark, "streams", f"{job}-{folder_key(data_dir)}")
     return f"{base}/checkpoint", f"{base}/output"
 
 
 def stream_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-market running totals of the extract line stream."""
     checkpoint, sink = _folders(spark, "market_kpis", data_dir)
-    lines = es.extract_line_stream(spark, data_dir, "delivery_raw.parquet")
+    lines = es.extract_line_stream(spark, table_path(data_dir, "delivery_raw"))
     return es.stream_market_kpis(lines, checkpoint, sink)
 
 
 def stream_new_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rounded coordinate with the extract line that first carried it."""
     checkpoint, sink = _folders(spark, "new_coordinates", data_dir)
-    lines = es.extract_line_stream(spark, data_dir, "delivery_raw.parquet")
+    lines = es.extract_line_stream(spark, table_path(data_dir, "delivery_raw"))
     return es.stream_new_coordinates(lines, checkpoint, sink)
 
 
 def stream_shipping_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments per shipping day, dropping lines behind the lateness watermark."""
     checkpoint, sink = _folders(spark, "shipping_day_counts", data_dir)
-    lines = es.extract_line_stream(spark, data_dir, "delivery_raw.parquet")
+    lines = es.extract_line_stream(spark, table_path(data_dir, "delivery_raw"))
     return es.stream_shipping_day_counts(lines, checkpoint, sink)

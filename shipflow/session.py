@@ -8,6 +8,7 @@ without one (a laptop, a test) gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,19 +55,31 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, created privately if unset."""
+    """The folder for stored stages, models and stream state.
+
+    The configured folder is used itself, not the subfolder that Spark makes
+    in it for each session, so that a later session finds what is stored.
+    Without one, a local session gets a private folder; a cluster's session
+    fails, since its machines don't share one.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/shipflow"
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shipflow-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, so that results of different folders stay apart."""
+    return hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder."""
     return "/".join([shared_dir(spark), *parts])

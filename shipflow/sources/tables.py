@@ -66,16 +66,17 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically (re)place a small text file: write aside, then rename."""
+    """Atomically (re)place a small text file: write aside, then rename over the old one."""
     fs, target = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

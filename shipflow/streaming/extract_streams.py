@@ -18,17 +18,17 @@ from shipflow.sources.tables import conform, list_names, path_exists
 
 
 def extract_line_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, path: str, bytes_per_batch: int = 4 << 30
 ) -> DataFrame:
-    """Extract lines from the Parquet files in ``folder`` whose names match ``pattern``.
+    """Extract lines from a table stored as one Parquet file or as a folder of them.
 
-    New files are picked up as they land, ``files_per_batch`` per batch.
+    New files are picked up as they land, up to ``bytes_per_batch`` per batch.
     """
     stream = (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        # A stream refuses the plain path of a single file, but not a pattern that only this path fits.
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
     return conform(stream, RAW_SCHEMA)
 
@@ -137,11 +137,11 @@ def stream_shipping_day_counts(lines: DataFrame, checkpoint: str, sink: str, lat
     batch writes the days it changed; the latest write of a day wins.
     """
     spark = lines.sparkSession
-    dated = lines.select(written_date("shipping_date").cast("timestamp").alias("ship_ts")).filter(
-        F.col("ship_ts").isNotNull()
-    )
+    shipped = written_date("shipping_date").cast("timestamp").alias("ship_ts")
+    dated = lines.select("extract_file", "line_no", shipped).filter(F.col("ship_ts").isNotNull())
     counts = (
         dated.withWatermark("ship_ts", lateness)
+        .dropDuplicates(["extract_file", "line_no", "ship_ts"])  # a line sent again counts once
         .groupBy(F.window("ship_ts", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("shipments"))
         .select(F.to_date(F.col("w.start")).alias("shipping_day"), "shipments")

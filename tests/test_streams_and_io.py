@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shipflow.operators.cleaning import CLEANED_COLUMNS, clean_deliveries
@@ -37,7 +39,7 @@ def test_stream_market_kpis_equals_batch_and_survives_restart(spark, data_root):
     # Re-send one file's lines as a new file: repeats arrive in a later batch.
     first = raw.select("extract_file").orderBy("extract_file").first()[0]
     raw.filter(F.col("extract_file") == first).coalesce(1).write.mode("append").parquet(src)
-    lines = es.extract_line_stream(spark, src, files_per_batch=2)
+    lines = es.extract_line_stream(spark, src, bytes_per_batch=str(2))
     got = es.stream_market_kpis(lines, f"{work}/ck", f"{work}/out")
     want = (
         raw.dropDuplicates(["extract_file", "line_no"])
@@ -54,7 +56,7 @@ def test_stream_market_kpis_equals_batch_and_survives_restart(spark, data_root):
     cols = want.columns
     assert_same_rows(rows_of(got, cols), rows_of(want, cols))
     # A restart with nothing new keeps the same totals.
-    again = es.stream_market_kpis(es.extract_line_stream(spark, src, files_per_batch=2), f"{work}/ck", f"{work}/out")
+    again = es.stream_market_kpis(es.extract_line_stream(spark, src, bytes_per_batch=str(2)), f"{work}/ck", f"{work}/out")
     assert_same_rows(rows_of(again, cols), rows_of(want, cols))
 
 
@@ -62,7 +64,7 @@ def test_stream_new_coordinates_emits_each_pair_once(spark, data_root):
     raw = _raw(spark, data_root)
     work = tempfile.mkdtemp(prefix="stream-")
     _land_files(spark, raw, f"{work}/src", 5)
-    got = es.stream_new_coordinates(es.extract_line_stream(spark, f"{work}/src", files_per_batch=1), f"{work}/ck", f"{work}/out")
+    got = es.stream_new_coordinates(es.extract_line_stream(spark, f"{work}/src", bytes_per_batch=1), f"{work}/ck", f"{work}/out")
     rows = got.collect()
     assert len(rows) == len({(r["lat"], r["lon"]) for r in rows})
     lat = F.rint(F.col("latitude") * 1e6) / 1e6
@@ -120,3 +122,85 @@ def test_cleaning_the_odd_tables_matches_sql(spark, data_root):
     con.execute(f"CREATE VIEW delivery_raw AS SELECT * FROM read_parquet('{odd}/delivery_raw.parquet')")
     want = con.execute(f"SELECT {', '.join(CLEANED_COLUMNS)} FROM ({etl.CLEANED_LINES_SQL})").fetchall()
     assert_same_rows(rows_of(got, CLEANED_COLUMNS), want)
+
+
+@pytest.mark.parametrize("merge", ["items", "keys"])
+def test_a_stop_between_writing_and_logging_loses_nothing(spark, data_root, monkeypatch, merge):
+    from shipflow.operators import incremental
+    from shipflow.operators.cleaning import normalize_ids
+
+    lines = normalize_ids(_raw(spark, data_root), ITEM_KEY)
+    if merge == "items":
+        run = lambda state: incremental.merge_first_lines(lines, ITEM_KEY, ["sales"], state, 300)
+    else:
+        run = lambda state: incremental.merge_dimension_keys(lines.select("customer_id", "extract_file", "line_no"), "customer_id", state, 300)
+    expected = run(tempfile.mkdtemp(prefix="merge-"))
+    state, log = tempfile.mkdtemp(prefix="merge-"), incremental._log
+    calls = []
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise InterruptedError
+        log(*args)
+
+    monkeypatch.setattr(incremental, "_log", stop)
+    with pytest.raises(InterruptedError):
+        run(state)
+    monkeypatch.setattr(incremental, "_log", log)
+    assert_same_rows(rows_of(run(state), expected.columns), rows_of(expected, expected.columns))
+
+
+@pytest.mark.parametrize("job", ["stream_market_kpis", "stream_new_coordinates", "stream_shipping_day_counts"])
+def test_streams_read_single_files_and_folders_alike(spark, data_root, job):
+    from shipflow.plans import streams
+
+    raw, results = _raw(spark, data_root), []
+    folder, single = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="tables-")
+    raw.repartition(3).write.parquet(f"{folder}/delivery_raw.parquet")
+    raw.toPandas().to_parquet(f"{single}/delivery_raw.parquet", index=False)
+    for where in (folder, single):
+        got = getattr(streams, job)(spark, where)
+        # Watermarks may drop other late lines where batches differ; each table is one batch here.
+        results.append(rows_of(got, got.columns))
+    assert results[0]
+    assert_same_rows(*results)
+
+
+def test_missing_profit_is_an_outlier(spark, data_root):
+    from shipflow.plans import reports
+
+    rows = reports.profit_rule_rejects(spark, os.path.join(data_root, "odd")).filter("profit_per_order IS NULL").collect()
+    assert all(r["reason"] == "outlier" for r in rows)
+
+
+def test_dashboard_view_without_a_dimension(spark, data_root, monkeypatch):
+    from shipflow.plans import dashboard, inputs
+
+    tables = inputs.star(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(inputs, "star", lambda *_: {**tables, "dim_market": None})
+    view = dashboard.bi_fact_view(spark, os.path.join(data_root, "sf0.001"))
+    assert view.count() == tables["fact_shipments"].count() and view.filter("market IS NOT NULL").count() == 0
+
+
+def test_load_time_without_a_date_in_the_names(spark):
+    import datetime as dt
+
+    from shipflow.plans import inputs
+
+    lines = spark.createDataFrame([("extract.csv",), ("extract_99999999.csv",)], "extract_file string")
+    assert inputs.logical_load_time(lines).date() == dt.date.today() + dt.timedelta(days=1)
+
+
+def test_a_later_session_finds_stored_results(tmp_path):
+    """Two sessions with the same configured folder use the same place for models and stream state."""
+    import subprocess
+    import sys
+
+    code = (
+        "from shipflow.session import build_session, work_path;"
+        f"s = build_session('local[1]', **{{'spark.checkpoint.dir': '{tmp_path}'}});"
+        "print('AT', work_path(s, 'models'))"
+    )
+    found = [subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120).stdout.split("AT ")[-1] for _ in range(2)]
+    assert found[0] == found[1] and "models" in found[0]
