@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Text features encoded as dummies, in the order the training table lists them.
@@ -177,16 +177,16 @@ class Vocabulary:
 
 def one_hot_vocabulary(df: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
     """One row per (column, non-NULL value) with its dummy name, dropped flag and rows."""
-    parts = [
-        df.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("source_column", F.lit(c))
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    first = out.groupBy("source_column").agg(F.min("value").alias("_first"))
-    return out.join(first, "source_column").select(
+    pairs = F.array(*[F.struct(F.lit(c).alias("source_column"), F.col(c).alias("value")) for c in columns])
+    counted = (
+        df.select(F.inline(pairs))
+        .filter(F.col("value").isNotNull())
+        .groupBy("source_column", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    # By now there is one row per category.
+    first = F.min("value").over(Window.partitionBy("source_column"))
+    return counted.withColumn("_first", first).select(
         "source_column",
         "value",
         F.concat(F.col("source_column"), F.lit("_"), F.col("value")).alias("dummy_name"),

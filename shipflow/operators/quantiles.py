@@ -2,12 +2,12 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer. Here ``percentile_approx`` first brackets each wanted
-rank per group (its rank error is at most n / accuracy), then a second pass
-counts the values below each bracket and sorts only the values strictly
-inside it, whose number is bounded by the bracket width. Values equal to a
-bracket edge are counted, not collected, so a value repeated on a large
-share of the rows costs nothing. Both passes aggregate partially on the map
-side; nothing passes through the driver.
+rank per group (its rank error is at most n / accuracy). Brackets that still
+hold more values than one task should sort are narrowed by further passes. The
+last pass counts the values below each bracket and sorts only the values
+strictly inside it. Values equal to a bracket edge are counted, not collected,
+so a value repeated on a large share of the rows costs nothing. All passes
+aggregate partially on the map side; the driver sees one row per group.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
+MOST_SORTED = 1_000_000  # values inside a bracket that one task sorts
+_STEPS = 200  # parts into which a pass cuts a bracket that holds more
 
 
 def _value_at(rank: Column, i: int) -> Column:
@@ -30,22 +32,57 @@ def _value_at(rank: Column, i: int) -> Column:
     below, eq_lo, eq_hi, inside = (F.col(f"_below{i}"), F.col(f"_eqlo{i}"), F.col(f"_eqhi{i}"), F.col(f"_in{i}"))
     k = rank - below
     upto_hi = eq_lo + F.size(inside) + eq_hi
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
     return (
-        F.when(k < -1, F.lit(None))
+        F.when(k < -1, missed)
         .when(k == -1, F.col(f"_prev{i}"))
         .when(k < eq_lo, F.col(f"_lo{i}"))
         .when(k < eq_lo + F.size(inside), F.get(inside, (k - eq_lo).cast("int")))
         .when(k < upto_hi, F.col(f"_hi{i}"))
         .when(k == upto_hi, F.col(f"_next{i}"))
+        .otherwise(missed)
     )
 
 
+def _narrowed(v: DataFrame, groups: list[str], brackets: DataFrame, ps: list[float], accuracy: int, most: int) -> DataFrame:
+    """The brackets, cut down until none has more than ``most`` values strictly inside."""
+    x, steps = F.col("v"), [j / _STEPS for j in range(_STEPS + 1)]
+    while True:
+        aggs = []
+        for i in range(len(ps)):
+            lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+            within = F.when((x > lo) & (x < hi), x)
+            aggs += [
+                F.first(lo).alias(f"_lo{i}"),
+                F.first(hi).alias(f"_hi{i}"),
+                F.count_if(x <= lo).alias(f"_upto{i}"),
+                F.count(within).alias(f"_size{i}"),
+                F.percentile_approx(within, steps, accuracy).alias(f"_cuts{i}"),
+            ]
+        cut = v.join(F.broadcast(brackets), groups).groupBy(*groups).agg(F.first("n").alias("n"), *aggs)
+        edges = []
+        for i, p in enumerate(ps):
+            lo, hi, cuts, size = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_cuts{i}"), F.col(f"_size{i}")
+            at = F.floor((F.lit(p) * (F.col("n") - 1) - F.col(f"_upto{i}")) / F.greatest(size, F.lit(1)) * _STEPS).cast("int")
+            large = size > most
+            edges += [
+                F.when(large & (at >= 2), F.get(cuts, F.least(at, F.lit(_STEPS)) - 2)).otherwise(lo).alias(f"_lo{i}"),
+                F.when(large & (at <= _STEPS - 3), F.get(cuts, F.greatest(at, F.lit(0)) + 3)).otherwise(hi).alias(f"_hi{i}"),
+            ]
+        largest = F.greatest(F.lit(0), *[F.col(f"_size{i}") for i in range(len(ps))])
+        found = cut.select(*groups, "n", *edges, largest.alias("_largest")).collect()
+        brackets = v.sparkSession.createDataFrame([tuple(r)[:-1] for r in found], brackets.schema)
+        if all(r["_largest"] <= most for r in found):
+            return brackets
+
+
 def grouped_exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
     probs: Mapping[str, float],
     accuracy: int = ACCURACY,
+    most_sorted: int = MOST_SORTED,
 ) -> DataFrame:
     """One row per group: ``n`` and one column per named probability.
 
@@ -71,7 +108,12 @@ def grouped_exact_quantiles(
         lo = F.col("_min") if p - margin <= 0 else F.col("_alo")[i]
         hi = F.col("_max") if p + margin >= 1 else F.col("_ahi")[i]
         edges += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    brackets = stats.select(*groups, "n", *edges)
+    found = stats.select(*groups, "n", *edges)
+    rows = found.collect()
+    brackets = df.sparkSession.createDataFrame([tuple(r) for r in rows], found.schema)
+    # A bracket spans 6 / accuracy of the ranks, and the sketch adds up to 2 / accuracy.
+    if any(r["n"] * 8 / accuracy > most_sorted for r in rows):
+        brackets = _narrowed(v, groups, brackets, ps, accuracy, most_sorted)
     # One row per group, and callers group by a handful of labels (a column
     # name, a shipping mode), so the bracket table is broadcast: a single
     # group must not route every value through one join partition.

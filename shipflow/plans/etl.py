@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shipflow.operators.incremental import FILES_PER_STEP, merge_dimension_keys, merge_first_lines
 from shipflow.plans import inputs
 from shipflow.session import folder_key, new_run_path, work_path
-from shipflow.sources.catalog import reload_table, replace_table
+from shipflow.sources.catalog import WAREHOUSE, point_table, reload_table
 from shipflow.sources.tables import read_marker, write_marker, write_parquet
 
 RAW_TABLE = "staging.raw_delivery_data"
@@ -49,20 +49,20 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails on empty input.
     """
-    replace_table(inputs.cleaning_audit(spark, data_dir), AUDIT_TABLE)
-    return replace_table(inputs.cleaned(spark, data_dir), CLEANED_TABLE)
+    folder = inputs.cleaning_folder(spark, data_dir)
+    point_table(spark, AUDIT_TABLE, f"{folder}/audit")
+    return point_table(spark, CLEANED_TABLE, f"{folder}/cleaned")
 
 
 def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach weather by rounded coordinate from the recorded lookups.
 
     The lookup result for each distinct needed coordinate is stored before
-    the join; the enriched table is written to staging and as Parquet.
+    the join; the enriched lines are written once as Parquet, which the
+    staging table names.
     """
-    replace_table(inputs.weather_lookup(spark, data_dir), LOOKUP_TABLE)
-    enriched = replace_table(inputs.enriched(spark, data_dir), ENRICHED_TABLE)
-    write_parquet(enriched, work_path(spark, "parquet", "enriched"))
-    return enriched
+    point_table(spark, LOOKUP_TABLE, f"{inputs.lookup_folder(spark, data_dir)}/lookup")
+    return point_table(spark, ENRICHED_TABLE, f"{inputs.enriched_folder(spark, data_dir)}/enriched")
 
 
 def publish_star_schema(enriched: DataFrame, base: str, load_time: dt.datetime) -> dict[str, DataFrame]:
@@ -92,17 +92,16 @@ def current_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh of the star schema; returns the published fact.
+    """Refresh of the warehouse tables; returns the fact.
 
-    The eight tables are published together for each version of the input
-    files (see ``inputs.star``): a rerun on the same extracts finds them
-    complete and identical, a stopped run leaves no current tables behind.
+    The eight tables are written as Parquet for each version of the input
+    files. Only when all are complete do the warehouse tables switch to them,
+    the fact last. A rerun on the same extracts finds them complete.
     """
     enrich_deliveries_weather(spark, data_dir)
-    written = inputs.star(spark, data_dir)
-    for name, df in written.items():
-        df.createOrReplaceTempView(name)
-    return written["fact_shipments"]
+    folder = inputs.star_folder(spark, data_dir)
+    loaded = {name: point_table(spark, f"{WAREHOUSE}.{name}", f"{folder}/{name}") for name in STAR_TABLES}
+    return loaded["fact_shipments"]
 
 
 def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,10 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> st
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 
-def published(
+def stage_folder(
     spark: SparkSession, stage: str, data_dir: str, tables: Sequence[str], build: Callable[[], dict[str, DataFrame]]
-) -> dict[str, DataFrame]:
-    """The stage's tables for this input version, built and published if absent."""
+) -> str:
+    """The folder of the stage's tables for this input version, built and published if absent."""
     marker = work_path(spark, "stages", f"{stage}-{fingerprint(spark, data_dir, tables)}", "CURRENT")
     run = read_marker(spark, marker)
     if run is None:
@@ -72,56 +72,57 @@ def published(
 
         _concurrently(write, build())
         write_marker(spark, marker, run)
-    run = run.strip()
-    return {name: spark.read.parquet(f"{run}/{name}") for name in _names(spark, run)}
-
-
-def _names(spark: SparkSession, run: str) -> list[str]:
-    from shipflow.sources.tables import list_names
-
-    return [n for n in list_names(spark, run) if not n.startswith(("_", "."))]
+    return run.strip()
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery_raw(spark, data_dir)
 
 
-def _cleaning(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def cleaning_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned lines and their audit are stored, as tables cleaned and audit."""
+
     def build() -> dict[str, DataFrame]:
         cleaned_lines, audit = clean_and_audit(raw(spark, data_dir))
         return {"cleaned": cleaned_lines, "audit": audit}
 
-    return published(spark, "cleaned", data_dir, ["delivery_raw"], build)
+    return stage_folder(spark, "cleaned", data_dir, ["delivery_raw"], build)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines, published once per version of the raw extracts."""
-    return _cleaning(spark, data_dir)["cleaned"]
+    return spark.read.parquet(f"{cleaning_folder(spark, data_dir)}/cleaned")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-rule audit of the published cleaning."""
-    return _cleaning(spark, data_dir)["audit"]
+    return spark.read.parquet(f"{cleaning_folder(spark, data_dir)}/audit")
 
 
-def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup results for the coordinates the cleaned lines need, stored before any join."""
+def lookup_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the lookup results for the coordinates of the cleaned lines are stored, as table lookup."""
 
     def build() -> dict[str, DataFrame]:
         needed = distinct_coordinates(cleaned(spark, data_dir)).select("lat", "lon")
         lookup = weather_lookup_table(read_weather_responses(spark, data_dir))
         return {"lookup": lookup.join(needed, ["lat", "lon"], "left_semi")}
 
-    return published(spark, "weather_lookup", data_dir, ["delivery_raw", "weather_responses"], build)["lookup"]
+    return stage_folder(spark, "weather_lookup", data_dir, ["delivery_raw", "weather_responses"], build)
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines with weather, published once per version of both inputs."""
+def enriched_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned lines with weather are stored, as table enriched."""
 
     def build() -> dict[str, DataFrame]:
-        return {"enriched": enrich_with_weather(cleaned(spark, data_dir), weather_lookup(spark, data_dir))}
+        lookup = spark.read.parquet(f"{lookup_folder(spark, data_dir)}/lookup")  # stored before the join
+        return {"enriched": enrich_with_weather(cleaned(spark, data_dir), lookup)}
+
+    return stage_folder(spark, "enriched", data_dir, ["delivery_raw", "weather_responses"], build)
 
-    return published(spark, "enriched", data_dir, ["delivery_raw", "weather_responses"], build)["enriched"]
+
+def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with weather, published once per version of both inputs."""
+    return spark.read.parquet(f"{enriched_folder(spark, data_dir)}/enriched")
 
 
 def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
@@ -157,8 +158,8 @@ def _concurrently(publish: Callable[[str, DataFrame], DataFrame], plans: dict[st
         return {name: f.result() for name, f in futures.items()}
 
 
-def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight star tables, published once per version of the inputs; None for a dimension that has gone missing."""
+def star_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the eight star tables are stored, published once per version of the inputs."""
     marker = work_path(
         spark, "stages", f"star-{fingerprint(spark, data_dir, ['delivery_raw', 'weather_responses'])}", "CURRENT"
     )
@@ -172,4 +173,9 @@ def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
         build_star(enriched(spark, data_dir), logical_load_time(raw(spark, data_dir)), publish)
         write_marker(spark, marker, run)
-    return read_star_tables(spark, run.strip(), STAR_TABLES)
+    return run.strip()
+
+
+def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight star tables; None for a dimension that has gone missing."""
+    return read_star_tables(spark, star_folder(spark, data_dir), STAR_TABLES)

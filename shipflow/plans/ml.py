@@ -39,7 +39,15 @@ def feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _value_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.value_features(_extract(spark, data_dir)[1])
+    """The labelled rows with all their features, joined once per version of the inputs and stored."""
+    folder = inputs.stage_folder(
+        spark,
+        "value_features",
+        data_dir,
+        ["delivery_raw", "weather_responses"],
+        lambda: {"rows": fe.value_features(_extract(spark, data_dir)[1])},
+    )
+    return spark.read.parquet(f"{folder}/rows")
 
 
 def value_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,22 @@ def test_exact_quantiles_match_numpy(spark, values):
     assert q3 == pytest.approx(float(np.quantile(clean, 0.75)))
 
 
+@pytest.mark.parametrize("kind", ["spread", "ties", "one value"])
+def test_quantile_brackets_narrow_to_a_bounded_size(spark, kind):
+    pick = random.Random(5)
+    values = {
+        "spread": [pick.gauss(0, 100) for _ in range(6000)],
+        "ties": [float(pick.randrange(4)) for _ in range(3000)] + [pick.random() for _ in range(3000)],
+        "one value": [7.0] * 5000,
+    }[kind]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), ("b", 2.0)], "g string, x double")
+    probs = {"low": 0.0, "q1": 0.25, "mid": 0.5, "q3": 0.75, "high": 1.0}
+    rows = grouped_exact_quantiles(df, ["g"], "x", probs, accuracy=2000, most_sorted=5).collect()
+    got = {r["g"]: [r[name] for name in probs] for r in rows}
+    assert got["a"] == pytest.approx(np.quantile(values, list(probs.values())).tolist())
+    assert got["b"] == pytest.approx([1.0, 1.25, 1.5, 1.75, 2.0])
+
+
 def test_grouped_quantiles_per_group(spark):
     rng = random.Random(3)
     rows = [("a", rng.random() * 100) for _ in range(400)] + [("b", float(rng.randint(0, 5))) for _ in range(300)]
