@@ -246,11 +246,13 @@ def formatted_market_report(perf: DataFrame) -> DataFrame:
 
 def delay_rate_rollup(view: DataFrame) -> DataFrame:
     """Delay rates for every subset of (market, shipping_mode, year)."""
-    v = view.withColumn("year", F.year("order_date").cast("int"))
-    cube = v.cube("market", "shipping_mode", "year").agg(
+    keys = ["market", "shipping_mode", F.year("order_date").cast("int").alias("year")]
+    # The cube repeats its input eight times: give it one row per finest group.
+    finest = view.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.sum("delayed").alias("_delayed"))
+    cube = finest.cube("market", "shipping_mode", "year").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("delayed").cast("bigint").alias("delayed_count"),
+        F.sum("_rows").alias("rows"),
+        F.sum("_delayed").cast("bigint").alias("delayed_count"),
     )
     level = 3 - F.bit_count(F.col("_gid"))
     return cube.select(

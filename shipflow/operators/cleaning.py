@@ -218,7 +218,7 @@ def cleaning_audit(raw: DataFrame, deduped: DataFrame | None = None, fences: Fen
     first_row = raw_flags.agg(
         F.count(F.lit(1)).alias("left"),
         F.count_if("_parse_fail").alias("pf"),
-        F.count_distinct("payment_type").alias("pt"),
+        F.size(F.collect_set("payment_type")).alias("pt"),
     )
     conds = [
         F.lit(True),
@@ -232,7 +232,8 @@ def cleaning_audit(raw: DataFrame, deduped: DataFrame | None = None, fences: Fen
         aggs += [
             F.count_if(c).alias(f"left{i}"),
             F.count_if(c & F.col("_parse_fail")).alias(f"pf{i}"),
-            F.count_distinct(F.when(c, F.col("payment_type"))).alias(f"pt{i}"),
+            # At most the four accepted types, so a set is small and no row is repeated per count.
+            F.size(F.collect_set(F.when(c, F.col("payment_type")))).alias(f"pt{i}"),
         ]
     steps = flagged.agg(*aggs)
     names = ["first_per_key", "null_critical", "profit_outlier", "margin", "date_order"]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shipflow.functions.columns import exact_sum
 from shipflow.operators import bi
-from shipflow.operators.warehouse import DIMENSIONS, build_dimension, resolve_key
 from shipflow.plans import inputs
 from shipflow.plans.etl import CLEANED_LINES_SQL
 from shipflow.sources.tables import read_dashboard_filters
@@ -16,15 +15,12 @@ from shipflow.sources.tables import read_dashboard_filters
 def market_delivery_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw extracts to the market view: sales, profit, items and late deliveries.
 
-    The market comes through the market dimension (no weather is needed), so
-    text is exact: 'Andes' and 'Andes ' are different markets.
+    No weather is needed, and the market dimension would give each line the
+    text it already has. Text is exact: 'Andes' and 'Andes ' are different markets.
     """
-    cleaned = inputs.cleaned(spark, data_dir)
-    spec = DIMENSIONS["dim_market"]
-    dim = build_dimension(cleaned, spec, inputs.logical_load_time(inputs.raw(spark, data_dir)))
-    keyed = resolve_key(cleaned, dim, spec).drop("market").join(dim.select("market_key", "market"), "market_key", "left")
     agg = (
-        keyed.filter(F.col("market").isNotNull())
+        inputs.cleaned(spark, data_dir)
+        .filter(F.col("market").isNotNull())
         .groupBy("market")
         .agg(
             F.coalesce(exact_sum("sales"), F.lit(0.0)).alias("total_sales"),
@@ -51,30 +47,31 @@ GROUP BY market
 """
 
 
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
+def _view(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+    """Fact rows with the columns of the named dimensions only; the others' are NULL."""
     s = inputs.star(spark, data_dir)
-    return bi.bi_fact_view(s["fact_shipments"], s["dim_market"], s["dim_shipping"], s["dim_customer"])
+    return bi.bi_fact_view(s["fact_shipments"], **{name: s[name] for name in dimensions})
 
 
 def bi_fact_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's working table: fact rows with market, mode, segment, date and delay flag."""
-    return _view(spark, data_dir)
+    return _view(spark, data_dir, "dim_market", "dim_shipping", "dim_customer")
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.filter_domains(_view(spark, data_dir))
+    return bi.filter_domains(_view(spark, data_dir, "dim_market", "dim_shipping", "dim_customer"))
 
 
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.saved_filter_kpis(_view(spark, data_dir), read_dashboard_filters(spark, data_dir))
+    return bi.saved_filter_kpis(_view(spark, data_dir, "dim_market", "dim_shipping", "dim_customer"), read_dashboard_filters(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.kpi_summary(bi.default_selection(_view(spark, data_dir)))
+    return bi.kpi_summary(bi.default_selection(_view(spark, data_dir, "dim_market", "dim_shipping")))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.segment_summary(_view(spark, data_dir))
+    return bi.segment_summary(_view(spark, data_dir, "dim_customer"))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +79,11 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.market_performance(_view(spark, data_dir))
+    return bi.market_performance(_view(spark, data_dir, "dim_market"))
 
 
 def shipping_mode_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.shipping_mode_analysis(_view(spark, data_dir))
+    return bi.shipping_mode_analysis(_view(spark, data_dir, "dim_shipping"))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,19 +95,19 @@ def value_histogram(spark: SparkSession, data_dir: str, column: str = "sales", b
 
 
 def formatted_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.formatted_market_report(bi.market_performance(_view(spark, data_dir)))
+    return bi.formatted_market_report(bi.market_performance(_view(spark, data_dir, "dim_market")))
 
 
 def delay_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.delay_rate_rollup(_view(spark, data_dir))
+    return bi.delay_rate_rollup(_view(spark, data_dir, "dim_market", "dim_shipping"))
 
 
 def market_mode_delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.market_mode_delay_matrix(_view(spark, data_dir))
+    return bi.market_mode_delay_matrix(_view(spark, data_dir, "dim_market", "dim_shipping"))
 
 
 def cumulative_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.cumulative_market_sales(_view(spark, data_dir))
+    return bi.cumulative_market_sales(_view(spark, data_dir, "dim_market"))
 
 
 # DuckDB statements of the dashboard figures over delivery_raw, for the tests.

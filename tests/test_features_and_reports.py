@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,10 +201,17 @@ def test_report_texts(spark):
     assert rows(bi.formatted_market_report(perf)) == [("Europe", "$ 1,235", "$ -20", 5, 1, "20.00%")]
 
 
-def test_appending_creates_the_table_first(spark):
+def test_tables_outlive_their_catalog(spark):
     one = spark.createDataFrame([(1, "a")], "n int, s string")
-    catalog.append_table(one, "staging.appended_rows")
-    assert rows(catalog.append_table(one, "staging.appended_rows")) == [(1, "a"), (1, "a")]
+    grown, replaced, reloaded = (f"staging.{kind}_{uuid.uuid4().hex}" for kind in ["grown", "replaced", "reloaded"])
+    for _ in range(2):
+        catalog.append_table(one, grown)
+        catalog.replace_table(one, replaced)
+        catalog.reload_table(one, reloaded)
+        for table in [grown, replaced, reloaded]:
+            spark.sql(f"DROP TABLE {table}")  # as in a later session, whose catalog starts empty
+    assert rows(catalog.append_table(one, grown)) == [(1, "a")] * 3
+    assert rows(catalog.replace_table(one, replaced)) == rows(catalog.reload_table(one, reloaded)) == [(1, "a")]
 
 
 @pytest.fixture(scope="module")
