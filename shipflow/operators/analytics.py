@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.functions.columns import written_date
-from shipflow.operators.sequencing import number_rows
+from shipflow.session import materialize
 
 
 def top_late_states_per_market(enriched: DataFrame, k: int = 5, min_rows: int = 20) -> DataFrame:
@@ -33,31 +33,37 @@ def top_late_states_per_market(enriched: DataFrame, k: int = 5, min_rows: int =
 def customer_order_gaps(cleaned: DataFrame) -> DataFrame:
     """Days since each customer's previous order and a running order count.
 
-    A heavy account may hold a large share of all orders, so no window is
-    partitioned by customer alone: orders are numbered per customer in
-    buckets of one order day, and the previous order is found by joining
-    on (customer, number - 1), a key that is unique per order.
+    A heavy account may hold a large share of all orders, so no task takes a
+    whole customer: orders are cut into ranges of (customer, date, order) and
+    numbered within each. Only a customer cut by a range's edge has orders in
+    an earlier range, so there are fewer such carry-overs than ranges.
     """
     orders = cleaned.groupBy("customer_id", "order_id").agg(F.min("order_date_parsed").alias("order_date"))
-    numbered = number_rows(
-        orders,
-        order=["order_date", "order_id"],
-        buckets=[F.col("order_date")],
-        within=["customer_id"],
-        name="order_seq",
-    )
-    prev = numbered.select(
-        F.col("customer_id").alias("_c"), (F.col("order_seq") + 1).alias("_next"), F.col("order_date").alias("_prev_date")
-    )
-    joined = numbered.join(
-        prev, numbered["customer_id"].eqNullSafe(prev["_c"]) & (numbered["order_seq"] == prev["_next"]), "left"
+    ranges = orders.repartitionByRange("customer_id", "order_date", "order_id")
+    placed = materialize(ranges.withColumn("_range", F.spark_partition_id()), "customer_orders")
+
+    earlier = Window.partitionBy("customer_id").orderBy("_range")
+    carried = (
+        placed.groupBy("customer_id", "_range")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("order_date").alias("_last"))
+        .select(
+            F.col("customer_id").alias("_c"),
+            F.col("_range").alias("_r"),
+            F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+            F.lag("_last").over(earlier).alias("_carried_date"),
+        )
+        .filter(F.col("_before").isNotNull())
     )
+    own = Window.partitionBy("customer_id", "_range").orderBy("order_date", "order_id")
+    numbered = placed.select("*", F.row_number().over(own).alias("_seq"), F.lag("order_date").over(own).alias("_previous"))
+    joined = numbered.join(F.broadcast(carried), F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("_range") == F.col("_r")), "left")
+    previous = F.when(F.col("_seq") == 1, F.col("_carried_date")).otherwise(F.col("_previous"))
     return joined.select(
         "customer_id",
         "order_id",
         "order_date",
-        F.col("order_seq").cast("bigint"),
-        F.datediff("order_date", "_prev_date").cast("int").alias("days_since_previous"),
+        (F.col("_seq") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("order_seq"),
+        F.datediff("order_date", previous).cast("int").alias("days_since_previous"),
     )
 
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shipflow.operators import analytics, bi, enrichment, quality, recommendations, sampling, warehouse
+from shipflow.operators import analytics, bi, enrichment, quality, recommendations, sampling, training, warehouse
 from shipflow.operators import features as fe
 from shipflow.plans import etl, ml, reports
 from shipflow.schema import RAW_SCHEMA
@@ -291,3 +291,52 @@ def test_requests_outside_the_bounds_are_invalid(spark):
     made = df.filter("id = 0").withColumns({"order_date": F.lit(None).cast("date"), "order_item_profit_ratio": F.lit(None).cast("double")})
     features = ml.request_features(made, {"shipping_mode": ["Same Day"]}).first()["features"]
     assert features == pytest.approx([0, 1, 1, 0.1, 1, 0, 0, 0, 1, 10, 1, 0], abs=1e-4)
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_order_gaps_of_an_account_spread_over_many_ranges(spark, coalesce):
+    orders = [("heavy", f"{i:04d}", DAY + dt.timedelta(days=i * i % 97)) for i in range(600)]
+    orders += [(f"c{i}", f"{i}", DAY) for i in range(50)] + [(None, "b", DAY), (None, "a", DAY), (None, "c", DAY + dt.timedelta(days=3))]
+    lines = [*orders, *[(c, o, d + dt.timedelta(days=1)) for c, o, d in orders[::7]]]  # later lines of the same orders
+    expected, last = [], {}
+    for customer, order, day in sorted(orders, key=lambda r: (r[0] or "", r[2], r[1])):
+        seq, previous = last.get(customer, (0, None))
+        expected.append((customer, order, day, seq + 1, (day - previous).days if previous else None))
+        last[customer] = (seq + 1, day)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        gaps = analytics.customer_order_gaps(spark.createDataFrame(lines, "customer_id string, order_id string, order_date_parsed date"))
+        assert rows(gaps) == sorted(expected, key=repr)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_filter_values_and_date_range(spark):
+    view = spark.createDataFrame(
+        [("Europe", "Same Day", DAY), ("Africa", None, DAY + dt.timedelta(days=9)), (None, "First Class", None), ("Europe", "Same Day", DAY)],
+        "market string, shipping_mode string, order_date date",
+    )
+    assert rows(bi.filter_domains(view), "kind", "value", "position") == [
+        ("first_date", "2017-11-04", 1),
+        ("last_date", "2017-11-13", 1),
+        ("market", "Africa", 1),
+        ("market", "Europe", 2),
+        ("shipping_mode", "First Class", 1),
+        ("shipping_mode", "Same Day", 2),
+    ]
+
+
+def test_trees_learn_the_telling_feature(spark):
+    data = spark.createDataFrame(
+        [([float(i % 3), float(i)], int(i >= 60)) for i in range(120)], "features array<double>, is_delayed int"
+    )
+    model = training.fit(data, training.TreeSetting(trees=3, depth=2, learning_rate=0.3, subsample=1.0, colsample=1.0))
+    scored = training.predict(model, data)
+    assert scored.filter("prediction != is_delayed or prob_delayed not between 0 and 1").count() == 0
+    assert training.predict(model, data, threshold=1.1).filter("prediction = 1").count() == 0
+    ranked = training.feature_importance(spark, model, ["noise", "telling"]).collect()
+    assert [(r["feature"], r["rank"]) for r in ranked] == [("telling", 1), ("noise", 2)]
+    assert sum(r["importance"] for r in ranked) == pytest.approx(1)
+    assert training.feature_importance(spark, model, ["noise", "telling"], top_k=1).count() == 1
