@@ -128,13 +128,15 @@ def _brute_knn(points: dict[int, list[float]], k: int) -> dict[int, list[float]]
     return out
 
 
-def test_nearest_neighbours_exact_across_slabs(spark):
+def test_nearest_neighbours_exact_across_cells(spark):
     rng = random.Random(7)
-    # Clustered points with repeats, so balls cross slab edges and ties occur.
+    # Clustered points with repeats, so balls cross cell edges and ties occur.
     pts = {i: [round(rng.gauss(i % 4, 1.0), 1), round(rng.random() * 3, 1), float(i % 2)] for i in range(1, 301)}
     pts[301] = list(pts[5])
+    pts |= {i: [9.0, 9.0, 1.0] for i in range(302, 502)}  # equal rows that no cut can part
+    pts[502] = [50.0, -50.0, 0.0]
     df = spark.createDataFrame([(i, v) for i, v in pts.items()], "_id long, features array<double>")
-    got = {r["_id"]: r["nb_dists"] for r in sampling.nearest_neighbours(df, k=5, slab_rows=16).collect()}
+    got = {r["_id"]: r["nb_dists"] for r in sampling.nearest_neighbours(df, k=5, cell_rows=16).collect()}
     want = _brute_knn(pts, 5)
     assert set(got) == set(pts)
     for i in pts:
