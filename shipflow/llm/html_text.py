@@ -1,14 +1,22 @@
 """Extract the main text of web pages with wrappers learned from each host's pages.
 
 Pages of one host mostly come from one template. A page is read as a stream
-of block elements; runs of alike elements are folded into repeated groups.
+of text blocks, each known by the elements it stands in; menus, notices and
+the like, told by their elements' names, are left out. A text that most pages
+of a host repeat in the same elements takes part in the stream by itself: it
+may belong to the template. Runs of alike blocks are folded into repeated
+groups.
+
 Aligning the streams of a host one after another yields its wrapper, a regular
-expression without alternatives: elements, text slots, repeated groups, and
-optional parts for whatever some pages lack. The slots that hold the main text
-are then chosen once for the host, and filled from every page.
+expression without alternatives: slots for varying text, fixed texts, repeated
+groups, and optional parts for whatever some pages lack. A text that other
+pages replace by another one turns out to fill a slot. Each page is then
+matched to the wrapper, and what fills its slots is the main text.
 
 All pages take part: their folded streams are counted by host first, so that
-only distinct ones are aligned, and a host's size doesn't matter.
+only distinct ones are aligned, and a host's size doesn't matter. Pages with
+and without an article or main element come from different templates and have
+wrappers of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +25,8 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -50,6 +60,8 @@ _ASIDE_WORDS = set(
     " sidebar social sponsored subscribe widget".split()
 )
 _MAIN = re.compile(r"^(?:article|main)\b|\.(?:article|main)\b")
+_LEAST_PAGES = 3  # two pages with the same text may as well be copies
+_SITE = ["host", "framed"]
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
@@ -113,19 +125,44 @@ def fold(paths: list[str]) -> list[str]:
     return out
 
 
+def _plain(slot: str) -> str:
+    return slot.rstrip("+?")
+
+
+def _path(slot: str) -> str:
+    return _plain(slot).split("=")[0]
+
+
+def _compare(wrapper: list[str], stream: list[str]) -> Iterator[tuple[str, list[str], list[str]]]:
+    """Matching parts of both: `equal`, `varying` (the same elements in the same place hold other text) or `optional`."""
+    for kind, a, b, c, d in SequenceMatcher(None, [_plain(x) for x in wrapper], [_plain(x) for x in stream], autojunk=False).get_opcodes():
+        ours, theirs = wrapper[a:b], stream[c:d]
+        if kind == "equal":
+            yield kind, ours, theirs
+            continue
+        same = next((k for k, (x, y) in enumerate(zip(ours, theirs)) if _path(x) != _path(y)), min(len(ours), len(theirs)))
+        yield "varying", ours[:same], theirs[:same]
+        yield "optional", ours[same:], theirs[same:]
+
+
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
     """The wrapper widened to fit one more stream: `+` marks repeated slots, `?` those that some pages lack."""
-    plain = lambda x: x.rstrip("+?")
     out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [plain(x) for x in wrapper], [plain(x) for x in stream], autojunk=False).get_opcodes():
-        if kind == "equal":
-            for x, y in zip(wrapper[a:b], stream[c:d]):
-                out.append(plain(x) + "+" * ("+" in x or "+" in y) + "?" * ("?" in x or "?" in y))
-        else:
-            out += [x.rstrip("?") + "?" for x in [*wrapper[a:b], *stream[c:d]]]
+    for kind, ours, theirs in _compare(wrapper, stream):
+        if kind == "optional":
+            out += [x.rstrip("?") + "?" for x in [*ours, *theirs]]
+            continue
+        for x, y in zip(ours, theirs):
+            out.append((_plain(x) if kind == "equal" else _path(x)) + "+" * ("+" in x or "+" in y) + "?" * ("?" in x or "?" in y))
     return fold_optional(out)
 
 
+def fixed_texts(wrapper: list[str], stream: list[str]) -> set[str]:
+    """The texts in a page's stream that belong to the template, rather than fill a slot of the wrapper."""
+    filling = {_plain(y) for kind, _, theirs in _compare(wrapper, stream) if kind == "varying" for y in theirs}
+    return {_plain(x) for x in wrapper if "=" in x}.intersection(_plain(y) for y in stream) - filling
+
+
 def fold_optional(slots: list[str]) -> list[str]:
     """Neighbouring slots of one kind become one repeated slot."""
     out: list[str] = []
@@ -137,17 +174,22 @@ def fold_optional(slots: list[str]) -> list[str]:
     return out
 
 
-def main_slots(wrapper: list[str], sizes: dict[str, int]) -> list[str]:
-    """The wrapper's slots that hold the main text.
+def main_blocks(blocks: list[tuple[str, str]]) -> tuple[bool, list[tuple[str, str]]]:
+    """Whether the page has text in an article or main element, and the blocks that may be main text.
 
-    Those in an article or main element if there is one, else those below the
-    element with the most text; never those in menus, notices and the like.
-    sizes: the characters that the host's pages have in each slot.
+    Those are the blocks in such an element if there is one, else all; never
+    those in menus, notices and the like.
     """
-    slots = {x.rstrip("+?") for x in wrapper}
-    own = {s for s in slots if not any(_is_aside(key) for key in s.split("/"))}
-    marked = {s for s in own if any(_MAIN.search(key) for key in s.split("/"))}
-    return sorted(marked or own) if marked or len(own) < 2 else sorted(_largest(own, sizes))
+    own = [b for b in blocks if not _place(b[0])[0]]
+    framed = [b for b in own if _place(b[0])[1]]
+    return bool(framed), framed or own
+
+
+@lru_cache(10_000)
+def _place(path: str) -> tuple[bool, bool]:
+    """Whether a path leads through an element that isn't main text, and through an article or main element."""
+    keys = path.split("/")
+    return any(_is_aside(key) for key in keys), any(_MAIN.search(key) for key in keys)
 
 
 def _is_aside(key: str) -> bool:
@@ -155,59 +197,80 @@ def _is_aside(key: str) -> bool:
     return name in _ASIDE_TAGS or bool(_ASIDE_WORDS.intersection(marks))
 
 
-def _largest(slots: set[str], sizes: dict[str, int]) -> set[str]:
-    """The slots below the deepest element that has at least half of all text."""
-    total, best = sum(sizes.get(s, 0) for s in slots), ""
-    for above in sorted({"/".join(s.split("/")[:k]) for s in slots for k in range(1, s.count("/") + 1)}, key=len):
-        if 2 * sum(sizes.get(s, 0) for s in slots if s.startswith(above + "/")) >= total and above.startswith(best):
-            best = above
-    return {s for s in slots if s.startswith(best + "/")} or slots
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("path", pa.string()), ("text", pa.string())])
     for batch in batches:
-        found = [page_blocks(x or "") for x in batch.column("html").to_pylist()]
+        found = [main_blocks(page_blocks(x or "")) for x in batch.column("html").to_pylist()]
+        marks = [[int.from_bytes(blake2b(f"{p} {t}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for p, t in own] for _, own in found]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("page_id"),
                 batch.column("url"),
-                pa.array([[{"path": p, "text": t} for p, t in blocks] for blocks in found], pa.list_(block)),
-                pa.array([fold([p for p, _ in blocks]) for blocks in found], pa.list_(pa.string())),
+                pa.array([framed for framed, _ in found], pa.bool_()),
+                pa.array([[p for p, _ in own] for _, own in found], pa.list_(pa.string())),
+                pa.array(marks, pa.list_(pa.int64())),
+                pa.array([[t for _, t in own] for _, own in found], pa.list_(pa.string())),
             ],
-            names=["page_id", "url", "blocks", "stream"],
+            names=["page_id", "url", "framed", "paths", "marks", "texts"],
         )
 
 
+def repeated_texts(read: DataFrame) -> DataFrame:
+    """host, framed and repeated: the marks of texts that at least half of the pages hold in the same elements.
+
+    Copies of a page count once, or the text of a much copied page would look
+    like a template. Hosts without such texts are left out.
+    """
+    pages = read.select(*_SITE, "marks", F.xxhash64("marks").alias("page"))
+    totals = pages.select(*_SITE, "page").distinct().groupBy(_SITE).agg(F.count("*").alias("pages"))
+    held = pages.select(*_SITE, "page", F.explode("marks").alias("mark")).distinct().groupBy(*_SITE, "mark").agg(F.count("*").alias("n"))
+    common = held.filter(F.col("n") >= _LEAST_PAGES).join(totals, _SITE).filter(2 * F.col("n") >= F.col("pages"))
+    return common.groupBy(_SITE).agg(F.collect_list("mark").alias("repeated"))
+
+
+def _slots(paths: list[str], marks: list[int], repeated: set[int]) -> list[str]:
+    """A page's slots: the elements' path, with the text's mark if most pages repeat it."""
+    return [f"{p}={m}" if m in repeated else p for p, m in zip(paths, marks)]
+
+
+def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("paths", "marks", "repeated")))
+        streams = pa.array([fold(_slots(p, m, set(r))) for p, m, r in rows], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("framed"), streams], names=[*_SITE, "stream"])
+
+
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     """One wrapper for several streams or wrappers of a host, the commonest first."""
     rows = rows.assign(order=rows["stream"].map("\n".join)).sort_values(["n", "order"], ascending=[False, True])
     wrapper: list[str] = []
     for k, stream in enumerate(rows["stream"]):
         wrapper = align(wrapper, list(stream)) if k else list(stream)
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "stream": [wrapper], "n": [int(rows["n"].sum())]})
+    return pd.DataFrame({**{c: [rows[c].iloc[0]] for c in _SITE}, "stream": [wrapper], "n": [int(rows["n"].sum())]})
 
 
-def learn_wrappers(read: DataFrame) -> DataFrame:
-    """host, wrapper and main (the slots of the main text) from pages with host, blocks and stream."""
-    streams = read.groupBy("host", "stream").agg(F.count("*").alias("n"))
+def learn_wrappers(read: DataFrame, repeated: DataFrame) -> DataFrame:
+    """host, framed, repeated and wrapper of the hosts whose pages repeat texts; elsewhere all text varies."""
+    known = read.select(*_SITE, "paths", "marks").join(repeated, _SITE)
+    streams = known.mapInArrow(_stream, "host string, framed boolean, stream array<string>").groupBy(*_SITE, "stream").agg(F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("stream"), F.lit(32)).alias("part")
-    kind = "host string, stream array<string>, n long"
+    kind = "host string, framed boolean, stream array<string>, n long"
     # A host's distinct streams are aligned in parts first, so no task sees them all.
-    parts = streams.groupBy("host", part).applyInPandas(_merge, kind)
-    wrappers = parts.groupBy("host").applyInPandas(_merge, kind)
-    slots = read.select("host", F.explode("blocks").alias("block")).groupBy("host", "block.path").agg(F.sum(F.length("block.text")).alias("chars"))
-    slots = slots.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "chars"))).alias("sizes"))
+    parts = streams.groupBy(*_SITE, part).applyInPandas(_merge, kind)
+    wrappers = parts.groupBy(_SITE).applyInPandas(_merge, kind)
+    return wrappers.select(*_SITE, F.col("stream").alias("wrapper")).join(repeated, _SITE)
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            sizes = [dict(s) if s is not None else {} for s in rows["sizes"]]
-            main = [main_slots(list(w), s) for w, s in zip(rows["stream"], sizes)]
-            yield pd.DataFrame({"host": rows["host"], "wrapper": rows["stream"], "main": main})
 
-    return wrappers.join(slots, "host", "left").select("host", "stream", "sizes").mapInPandas(
-        choose, "host string, wrapper array<string>, main array<string>"
-    )
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fixed = lru_cache(10_000)(lambda wrapper, stream: fixed_texts(list(wrapper), list(stream)))
+    for batch in batches:
+        found = []
+        for paths, marks, texts, repeated, wrapper in zip(*(batch.column(c).to_pylist() for c in ("paths", "marks", "texts", "repeated", "wrapper"))):
+            if repeated and not set(repeated).isdisjoint(marks):
+                slots = _slots(paths, marks, set(repeated))
+                template = fixed(tuple(wrapper), tuple(fold(slots)))
+                texts = [t for t, slot in zip(texts, slots) if slot not in template]
+            found.append("\n".join(texts))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -216,14 +279,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     White space inside a block becomes one space, and blocks are joined by
     line breaks in page order. A null or empty page, or one without main
     text, has an empty text. Pages with a null url, or one without a host,
-    share one wrapper. Repeated rows are read alike, other columns are
+    count as one host's. Repeated rows are read alike, other columns are
     ignored, and an empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
-    kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
-    schema = f"page_id {kinds['page_id']}, url {kinds['url']}, blocks array<struct<path:string,text:string>>, stream array<string>"
+    ids = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
+    schema = f"{ids}, framed boolean, paths array<string>, marks array<long>, texts array<string>"
     read = materialize(pages.select("page_id", "url", "html").mapInArrow(_read, schema).withColumn("host", host), "pages")
-    wrappers = materialize(learn_wrappers(read).select("host", "main"), "wrappers")
-    main = F.filter("blocks", lambda b: F.array_contains("main", b["path"]))
-    text = F.coalesce(F.array_join(F.transform(main, lambda b: b["text"]), "\n"), F.lit(""))
-    return read.join(wrappers, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    wrappers = materialize(learn_wrappers(read, materialize(repeated_texts(read), "repeated")), "wrappers")
+    filled = read.join(wrappers, _SITE, "left").select("page_id", "url", "paths", "marks", "texts", "repeated", "wrapper")
+    return filled.mapInArrow(_fill, f"{ids}, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -189,6 +189,25 @@ def test_main_text_of_pages(spark):
     assert [got[i]["text"] for i in (3, 4)] == ["", ""] and all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def page_texts(spark, pages):
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in html_text.extract_text(df).orderBy("page_id").collect()]
+
+
+def test_text_that_a_host_repeats_is_template_unless_it_fills_a_slot(spark):
+    # Pages made up for the test: a notice on all of them, and a section name that most of them share.
+    pages, expected = [], []
+    for k in range(12):
+        section, story = "Sports" if k % 4 == 0 else "Politics", [f"Story {k} part {n}" for n in range(1 + k % 3)]
+        notice = "<p>Read us on paper too.</p>"
+        body = "".join(f"<p>{s}</p>" for s in story)
+        pages.append(("http://a.org/x", f"<article><h2>{section}</h2>{notice + body if k % 2 else body + notice}</article>"))
+        expected.append("\n".join([section, *story]))
+    assert page_texts(spark, pages) == expected
+    copies = [("http://b.org/x", "<article><p>Much copied</p></article>")] * 5
+    assert page_texts(spark, copies) == ["Much copied"] * 5
+
+
 def labelled(spark, texts, column, labels):
     return spark.createDataFrame([(i, x) for i, x in enumerate(labels)], f"doc_id long, {column} int")
 
