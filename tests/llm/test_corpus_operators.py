@@ -208,6 +208,13 @@ def test_text_that_a_host_repeats_is_template_unless_it_fills_a_slot(spark):
     assert page_texts(spark, copies) == ["Much copied"] * 5
 
 
+def test_pages_without_an_article_element_keep_all_their_text(spark):
+    items, paragraphs = [f"Item {n} of the list" for n in range(6)], [f"Paragraph {n} beside" for n in range(4)]
+    mixed = f"<div><ul>{''.join(f'<li>{x}</li>' for x in items)}</ul>{''.join(f'<p>{x}</p>' for x in paragraphs)}</div>"
+    pages = [("http://a.org/1", "<article><p>Framed</p></article>"), ("http://a.org/2", "<div><p>Unframed</p></div>"), ("http://b.org/1", mixed)]
+    assert page_texts(spark, pages) == ["Framed", "Unframed", "\n".join([*items, *paragraphs])]
+
+
 def labelled(spark, texts, column, labels):
     return spark.createDataFrame([(i, x) for i, x in enumerate(labels)], f"doc_id long, {column} int")
 
