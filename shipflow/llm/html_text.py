@@ -52,18 +52,34 @@ _ENDS_PARAGRAPH = set(
 )
 _BOUNDS = set("article aside body div footer form header main nav section table td th ul ol".split())
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# Elements, and words in an element's class, id or role, that tell what isn't main text.
+# Elements, and names in an element's class, id or role, that tell what isn't main text.
 _ASIDE_TAGS = set("head title nav header footer aside form button menu dialog fieldset".split())
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " disclaimer footer form header menu nav navbar navigation newsletter notice notices popup promo related replies search share sharing"
     " sidebar social sponsored subscribe widget".split()
 )
+_MAIN_WORDS = {"article", "main", "content"}
+_FRAMES = {"html", "body", "main", "article"}
 _MAIN = re.compile(r"^(?:article|main)\b|\.(?:article|main)\b")
 _LEAST_PAGES = 3  # two pages with the same text may as well be copies
 _SITE = ["host", "framed"]
 
 
+def _telling_names(element: str, attributes: str) -> list[str]:
+    """The words of those class names, ids and roles that tell what an element is for.
+
+    A name counts if all its words do: `cookie-notice` does, `has-sidebar`
+    tells of something else on the page. The elements that hold a page or its
+    main text are what they are, whatever their classes say.
+    """
+    if element in _FRAMES:
+        return []
+    names = " ".join(x.strip("\"'") for x in _MARKED.findall(attributes)).lower().split()
+    words = [set(re.findall(r"[^\W\d_]+", name)) for name in names]
+    return sorted(set().union(*(w for w in words if w <= _ASIDE_WORDS or w <= _MAIN_WORDS)))
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The page's blocks of text, each with the path of elements it stands in."""
     blocks: list[tuple[str, str]] = []
@@ -104,9 +120,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if name in _CLOSES:
             close(_CLOSES[name], _BOUNDS - {"td", "th"} if name == "tr" else _BOUNDS - _CLOSES[name])
         if name not in _VOID and not m[4].endswith("/"):
-            marks = " ".join(x.strip("\"'") for x in _MARKED.findall(m[4])).lower()
-            known = sorted({w for w in re.split(r"[^a-z]+", marks) if w in _ASIDE_WORDS or w in ("article", "main", "content")})
-            stack.append((name, ".".join([name, *known])))
+            stack.append((name, ".".join([name, *_telling_names(name, m[4])])))
     text.append(page[at:])
     flush()
     return blocks

@@ -215,6 +215,12 @@ def test_pages_without_an_article_element_keep_all_their_text(spark):
     assert page_texts(spark, pages) == ["Framed", "Unframed", "\n".join([*items, *paragraphs])]
 
 
+@pytest.mark.parametrize("opening", ['<body class="has-sidebar">', '<main class="sidebar">', '<article class="no-comments">', '<div class="with-sidebar wide">'])
+def test_classes_that_only_mention_an_aside_keep_the_text(opening):
+    page = f'{opening}<p>Story</p><div class="wide cookie-notice">We use cookies</div><div id="sidebar">More</div>'
+    assert [text for _, text in html_text.main_blocks(html_text.page_blocks(page))[1]] == ["Story"]
+
+
 def labelled(spark, texts, column, labels):
     return spark.createDataFrame([(i, x) for i, x in enumerate(labels)], f"doc_id long, {column} int")
 
