@@ -64,6 +64,7 @@ _FRAMES = {"html", "body", "main", "article"}
 _MAIN = re.compile(r"^(?:article|main)\b|\.(?:article|main)\b")
 _LEAST_PAGES = 3  # two pages with the same text may as well be copies
 _SITE = ["host", "framed"]
+MERGED_AT_ONCE = 64  # streams or wrappers that one task aligns for a host, about
 
 
 def _telling_names(element: str, attributes: str) -> list[str]:
@@ -259,19 +260,27 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     wrapper: list[str] = []
     for k, stream in enumerate(rows["stream"]):
         wrapper = align(wrapper, list(stream)) if k else list(stream)
-    return pd.DataFrame({**{c: [rows[c].iloc[0]] for c in _SITE}, "stream": [wrapper], "n": [int(rows["n"].sum())]})
+    return pd.DataFrame({**{c: [rows[c].iloc[0]] for c in [*_SITE, "part"]}, "stream": [wrapper], "n": [int(rows["n"].sum())]})
 
 
 def learn_wrappers(read: DataFrame, repeated: DataFrame) -> DataFrame:
     """host, framed, repeated and wrapper of the hosts whose pages repeat texts; elsewhere all text varies."""
     known = read.select(*_SITE, "paths", "marks").join(repeated, _SITE)
     streams = known.mapInArrow(_stream, "host string, framed boolean, stream array<string>").groupBy(*_SITE, "stream").agg(F.count("*").alias("n"))
-    part = F.pmod(F.xxhash64("stream"), F.lit(32)).alias("part")
-    kind = "host string, framed boolean, stream array<string>, n long"
-    # A host's distinct streams are aligned in parts first, so no task sees them all.
-    parts = streams.groupBy(*_SITE, part).applyInPandas(_merge, kind)
-    wrappers = parts.groupBy(_SITE).applyInPandas(_merge, kind)
-    return wrappers.select(*_SITE, F.col("stream").alias("wrapper")).join(repeated, _SITE)
+    return merge_streams(materialize(streams, "streams")).select(*_SITE, F.col("stream").alias("wrapper")).join(repeated, _SITE)
+
+
+def merge_streams(streams: DataFrame) -> DataFrame:
+    """One wrapper for each host and kind of page, merged in rounds of bounded groups, however many streams there are."""
+    parts = streams.groupBy(_SITE).agg(F.ceil(F.count("*") / MERGED_AT_ONCE).alias("parts"))
+    most = parts.agg(F.max("parts")).first()[0] or 1
+    merged = streams.join(parts, _SITE).withColumn("part", F.pmod(F.xxhash64("stream"), "parts"))
+    kind = "host string, framed boolean, part long, stream array<string>, n long"
+    merged = merged.select(*_SITE, "part", "stream", "n").groupBy(*_SITE, "part").applyInPandas(_merge, kind)
+    while most > 1:
+        merged = merged.withColumn("part", F.floor(F.col("part") / MERGED_AT_ONCE)).groupBy(*_SITE, "part").applyInPandas(_merge, kind)
+        most = -(-most // MERGED_AT_ONCE)
+    return merged
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

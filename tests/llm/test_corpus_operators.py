@@ -221,6 +221,15 @@ def test_classes_that_only_mention_an_aside_keep_the_text(opening):
     assert [text for _, text in html_text.main_blocks(html_text.page_blocks(page))[1]] == ["Story"]
 
 
+def test_streams_merge_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "MERGED_AT_ONCE", 4)
+    rows = [("a.org", True, ["h1", *(f"s{k}" for k in range(7) if n >> k & 1), "p"], 1) for n in range(100)] + [("b.org", False, ["p"], 5)]
+    merged = html_text.merge_streams(spark.createDataFrame(rows, "host string, framed boolean, stream array<string>, n long"))
+    got = {r["host"]: r for r in merged.collect()}
+    assert merged.count() == 2 and (got["a.org"]["n"], got["b.org"]["stream"]) == (100, ["p"])
+    assert {x.rstrip("+?") for x in got["a.org"]["stream"]} == {"h1", "p", *(f"s{k}" for k in range(7))}
+
+
 def labelled(spark, texts, column, labels):
     return spark.createDataFrame([(i, x) for i, x in enumerate(labels)], f"doc_id long, {column} int")
 
