@@ -9,7 +9,9 @@ lost. The candidates' word runs are then compared exactly, each weighted by
 how often it occurs.
 
 Fingerprints are only worked out for windows that hold at least one of the
-items' word runs. Windows without any have a similarity of zero.
+items' word runs. Windows without any have a similarity of zero. A document
+shorter than an item is a window by itself, and is compared exactly with every
+item that shares a word run with it.
 """
 
 from __future__ import annotations
@@ -95,7 +97,9 @@ class ItemFinder:
         for size in np.unique(sizes[sizes >= WORDS]):
             items = np.flatnonzero(sizes == size)
             prints = np.concatenate([fingerprints(words, offsets[i : i + 1], int(size)) for i in items])
-            self.by_size[int(size)] = (items, np.unique(np.concatenate([self.grams[i] for i in items])), HammingIndex(prints))
+            grams, holders = np.concatenate([self.grams[i] for i in items]), np.repeat(items, size - WORDS + 1)
+            order = np.argsort(grams, kind="stable")
+            self.by_size[int(size)] = (items, grams[order], holders[order], HammingIndex(prints))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Text position, item id, similarity, first word and number of words of each item's best window in each text."""
@@ -113,10 +117,17 @@ class ItemFinder:
 
     def _best(self, words: np.ndarray, grams: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         best: dict[int, tuple[float, int, int]] = {}
-        for size, (items, known, index) in self.by_size.items():
-            own = hits[np.isin(grams[hits], known)]
+        for size, (items, known, holders, index) in self.by_size.items():
             last = len(words) - size
-            if not len(own) or last < 0:
+            if len(grams) < LEAST_SIMILARITY * (size - WORDS + 1):
+                continue  # too short to be similar
+            own = hits[np.isin(grams[hits], known)]
+            if not len(own):
+                continue
+            if last < 0:
+                for item in np.unique(holders[np.isin(known, grams[own])]):
+                    if (similarity := weighted_similarity(grams, self.grams[item])) >= LEAST_SIMILARITY:
+                        best[int(item)] = (similarity, 0, len(words))
                 continue
             # Windows that hold a word run of an item of their size.
             opened = np.zeros(len(words) + 2, dtype=np.int32)

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shipflow.llm import components, decontamination, html_text, line_dedup, ngram_join, quality, sharding, toxicity, url_filter, vector_search
@@ -163,6 +164,22 @@ def test_leaks_are_found_edited_or_not_and_clean_texts_left_alone(spark):
     assert (found[9, 0]["first_word"], found[9, 0]["n_words"], found[9, 0]["similarity"]) == (50, 20, 1.0)
 
 
+def clipped_leaks(rng, lengths, share, around):
+    """Which of many random items are found after losing as many words as the least similarity allows."""
+    items = [prose(rng, n, 10**9).split() for n in lengths]
+    texts = []
+    for item in items:
+        cut = int((len(item) - 4) * share + 1e-9)
+        first = rng.randrange(cut + 1)
+        texts.append(" ".join([*prose(rng, around, 10**9).split(), *item[first : len(item) - cut + first], *prose(rng, around, 10**9).split()]))
+    finder = decontamination.ItemFinder(list(range(len(items))), pa.array([" ".join(i) for i in items]))
+    return {text for text, item, *_ in finder.search(pa.array(texts)) if text == item}
+
+
+def test_documents_shorter_than_an_item_are_compared_too():
+    assert clipped_leaks(random.Random(6), [15 + k % 45 for k in range(900)], 0.2, 0) == set(range(900))
+
+
 def test_hamming_index_loses_none_within_the_radius():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
