@@ -28,7 +28,7 @@ from shipflow.session import new_run_path
 
 WORDS = 5
 LEAST_SIMILARITY = 0.8
-RADIUS = 13
+RADIUS = 16
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 22
 

@@ -180,6 +180,10 @@ def test_documents_shorter_than_an_item_are_compared_too():
     assert clipped_leaks(random.Random(6), [15 + k % 45 for k in range(900)], 0.2, 0) == set(range(900))
 
 
+def test_passages_clipped_to_the_limit_are_within_the_radius():
+    assert clipped_leaks(random.Random(7), [15, 24, 33, 51] * 400, 0.2 / 1.8, 60) == set(range(1600))
+
+
 def test_hamming_index_loses_none_within_the_radius():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
