@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm import decontamination, html_text, line_dedup, ngram_join, quality, sentencepiece_codec, sharding, toxicity, url_filter, vector_search
+from shipflow.llm import (
+    decontamination,
+    html_text,
+    line_dedup,
+    ngram_join,
+    quality,
+    secret_scan,
+    sentencepiece_codec,
+    sharding,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from shipflow.session import new_run_path
 from shipflow.sources.tables import read_table
 
 SHARDS = 40
@@ -93,3 +106,17 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets. The ledger is new, so every text is read."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ledger = f"{new_run_path(spark, 'secrets')}/ledger"
+    found = secret_scan.scan(docs, secret_scan.BASE_RULES + secret_scan.FURTHER_RULES, ledger)
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base = F.filter("spans", lambda span: span["kind"].isin(kinds))
+    found_kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size(found_kinds) - F.size(F.array_remove(found_kinds, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select(
+        "doc_id", *counts, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"), secret_scan.span_list(F.col("spans")).alias("spans")
+    )

@@ -30,10 +30,10 @@ BLOCK_QUERIES = 2048
 _FOUND = "query_id long, vec_id long, score long"
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows of equal width; missing components are 0. Whole numbers of this size are exact as doubles."""
+def matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """Rows of equal width, of the longest without one; missing components are 0. Whole numbers of this size are exact as doubles."""
     counts = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(vectors), max(width, counts.max(initial=0))))
+    out = np.zeros((len(vectors), max(width or 0, counts.max(initial=0))))
     row = np.repeat(np.arange(len(vectors)), counts)
     column = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     out[row, column] = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -57,7 +57,7 @@ def _task(queries: np.ndarray, query_ids: np.ndarray, k: int, cutoffs: np.ndarra
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("vec_id").to_numpy()
-            rows = _matrix(batch.column("vector"), queries.shape[1])
+            rows = matrix(batch.column("vector"), queries.shape[1])
             slices = [rows[:, a:b] @ queries[:, a:b].T for a, b in zip(edges, edges[1:])]
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             for q, query_id in enumerate(query_ids):
@@ -82,13 +82,13 @@ def _task(queries: np.ndarray, query_ids: np.ndarray, k: int, cutoffs: np.ndarra
     return search
 
 
-def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """vec_id and the vector with each component x as floor(scale * x), without unusable rows."""
+def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int, *others: str) -> DataFrame:
+    """vec_id, the vector with each component x as floor(scale * x), and other columns, without unusable rows."""
     doubles = F.col(vector_col).cast("array<double>")
     usable = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform(doubles, lambda x: F.floor(x * scale).cast("double"))
     return vectors.filter(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull() & usable).select(
-        F.col(id_col).cast("long").alias("vec_id"), whole.alias("vector")
+        F.col(id_col).cast("long").alias("vec_id"), whole.alias("vector"), *others
     )
 
 
@@ -114,7 +114,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
             continue
         vectors = block["vector"].combine_chunks()
         ids = block["vec_id"].to_numpy()
-        wanted = _matrix(vectors, int(vectors.value_lengths().to_numpy().max()))
+        wanted = matrix(vectors, int(vectors.value_lengths().to_numpy().max()))
         known = rows.mapInArrow(_task(wanted, ids, k, None), _FOUND)
         known = known.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") == k)
         cutoffs = np.full(len(ids), -np.inf)
