@@ -74,15 +74,14 @@ def _write_log(key: tuple, nodes: pa.Table, block_levels: int) -> pa.Table:
             level += 1
             log.append(digest)
         waiting.append((level, digest))
-    # A block below others goes up all levels; the topmost one only until a single node is left.
-    count = nodes["count"][0].as_py()
-    levels = min((count - 1).bit_length(), block_levels)
+    # A block beside others goes up all levels; a tree's only block just until a single node is left.
+    tree, block = (k.as_py() for k in key)
+    levels = block_levels if block else (nodes.num_rows - 1).bit_length()
     level, digest = waiting.pop()
     while level < levels:
         digest = joined(digest, level)
         level += 1
         log.append(digest)
-    tree, block = (k.as_py() for k in key)
     row = {"tree": tree, "block": block, "size": nodes.num_rows, "levels": levels, "log": log}
     kinds = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string())]
     return pa.Table.from_pylist([row], pa.schema(list(zip(row, kinds))))
@@ -119,9 +118,7 @@ def _with_siblings(nodes: DataFrame, blocks: DataFrame, block_levels: int) -> Da
 
 def _build(nodes: DataFrame, block_levels: int) -> DataFrame:
     """The logged blocks of trees with nodes tree, index and digest, with each tree's root and the siblings above a block."""
-    counts = nodes.groupBy("tree").agg(F.count("*").alias("count"))
-    blocks = nodes.join(counts, "tree").withColumn("block", F.shiftright("index", block_levels))
-    grouped = blocks.groupBy("tree", "block")
+    grouped = nodes.withColumn("block", F.shiftright("index", block_levels)).groupBy("tree", "block")
     logs = materialize(grouped.applyInArrow(lambda key, rows: _write_log(key, rows, block_levels), _LOG), "tree-blocks")
     if logs.filter(F.col("block") > 0).isEmpty():
         return logs.withColumn("root", F.element_at("log", -1)).withColumn("above", F.array().cast(_PATH))

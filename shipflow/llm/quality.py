@@ -75,13 +75,14 @@ def ngram_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_weights(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Weights by n-gram place, and the intercept last."""
-    places, offsets = ngram_places(texts)
     size = 1 << TABLE_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     rows = []
-    for a, b in zip(offsets[:-1], offsets[1:]):
-        at, counts = np.unique(places[a:b], return_counts=True)
-        rows.append((np.append(at, size), np.append(_SCALE * counts / max(counts.sum(), 1), 1.0)))
+    for part in text_slices(texts):
+        places, offsets = ngram_places(part)
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            at, counts = np.unique(places[a:b], return_counts=True)
+            rows.append((np.append(at, np.int32(size)), np.append(_SCALE * counts / max(counts.sum(), 1), 1.0)))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= _L1, 0.0, -(z - np.sign(z) * _L1) / ((_BETA + np.sqrt(n)) / _ALPHA + _L2))

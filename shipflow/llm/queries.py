@@ -83,8 +83,8 @@ def score_text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as vocabulary ids."""
-    return sentencepiece_codec.encode_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+    """Each document as vocabulary ids, and whether decoding them gives the text back."""
+    return sentencepiece_codec.encode_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), checked=True)
 
 
 def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
