@@ -93,6 +93,11 @@ class ItemFinder:
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(g for g, n in zip(self.grams, sizes) if n >= WORDS)]))
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
+        # Items too short for a run of that length are one shorter run.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero((sizes > 0) & (sizes < WORDS)):
+            run = hash_shingles(words[offsets[item] : offsets[item + 1]], np.array([0, sizes[item]]), int(sizes[item]))[0]
+            self.short.setdefault(int(sizes[item]), {}).setdefault(int(run[0]), []).append(int(item))
         self.by_size = {}
         for size in np.unique(sizes[sizes >= WORDS]):
             items = np.flatnonzero(sizes == size)
@@ -104,6 +109,13 @@ class ItemFinder:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Text position, item id, similarity, first word and number of words of each item's best window in each text."""
         words, offsets = hash_words(texts)
+        for size, items in self.short.items():
+            runs, run_offsets = hash_shingles(words, offsets, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            owners = np.searchsorted(run_offsets, at, side="right") - 1
+            found = {(int(text), item): int(run) for run, text in zip(at[::-1], owners[::-1]) for item in items[int(runs[run])]}
+            for (text, item), run in found.items():
+                yield text, self.ids[item], 1.0, run - int(run_offsets[text]), size
         grams, gram_offsets = hash_shingles(words, offsets, WORDS)
         hits = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         hits = hits[np.isin(grams[hits], self.known)]
@@ -148,8 +160,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, similarity (0.8 or more), first_word and n_words
     of the best window. Items come in blocks of bounded size, each against
-    all documents. Null texts hold nothing, items of fewer than five words
-    are not looked for, and repeated rows are each searched. Without items or
+    all documents. Null texts hold nothing. An item of fewer than five words
+    is found where it stands unchanged; one without words is not looked for. Repeated rows are each searched. Without items or
     documents the result is empty. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -162,14 +174,15 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     for file in sorted(spark.read.schema(items.select("item_id", "text").schema).parquet(stored).inputFiles()):
         block = spark.read.parquet(file).toArrow().combine_chunks()
         if block.num_rows:
-            shared = spark.sparkContext.broadcast((block["item_id"].to_pylist(), block["text"].to_pylist()))
+            ids = block["item_id"]
+            shared = spark.sparkContext.broadcast((ids.to_pylist(), ids.type, block["text"].to_pylist()))
             found = found.union(docs.select("doc_id", "text").mapInArrow(_search(shared), schema))
     return found
 
 
 def _search(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts = shared.value
+        ids, id_type, texts = shared.value
         finder = ItemFinder(ids, pa.array(texts, pa.string()))
         for batch in batches:
             at, rows = 0, []
@@ -180,7 +193,7 @@ def _search(shared):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(texts_at, pa.int64())),
-                    pa.array(items, pa.int64()),
+                    pa.array(items, id_type),
                     pa.array(similarities, pa.float64()),
                     pa.array(starts, pa.int32()),
                     pa.array(sizes, pa.int32()),

@@ -33,8 +33,10 @@ def _key(line: Column, min_chars: int) -> Column:
     return F.when(F.char_length(bare) >= min_chars, F.struct(F.xxhash64(low).alias("a"), F.hash(low).alias("b")))
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The documents with shared lines removed from `text`, plus n_lines and n_dropped.
+def drop_shared_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, counts: bool = True
+) -> DataFrame:
+    """The documents with shared lines removed from `text`, plus n_lines and n_dropped unless `counts` is off.
 
     n_lines counts a text's lines before the removal. A null or empty text is
     one empty line and becomes an empty text. Every row is a document of its
@@ -54,16 +56,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         .agg(F.collect_set(F.struct("a", "b")).alias("__lost"))
     )
     kept = F.filter("__lines", lambda x: ~F.coalesce(F.array_contains("__lost", _key(x, min_chars)), F.lit(False)))
+    numbers = {"n_lines": F.size("__lines").cast("long"), "n_dropped": (F.size("__lines") - F.size("__kept")).cast("long")}
     return (
         docs.join(lost, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
         .withColumn("__lines", _lines(F.col("text")))
         .withColumn("__kept", F.when(F.col("__lost").isNull(), F.col("__lines")).otherwise(kept))
-        .withColumns(
-            {
-                "text": F.array_join("__kept", "\n"),
-                "n_lines": F.size("__lines").cast("long"),
-                "n_dropped": (F.size("__lines") - F.size("__kept")).cast("long"),
-            }
-        )
+        .withColumns({"text": F.array_join("__kept", "\n"), **(numbers if counts else {})})
         .drop("__id", "__lost", "__lines", "__kept")
     )

@@ -26,10 +26,10 @@ from shipflow.llm.labelled import held_out, labelled_sample
 from shipflow.llm.words import mix
 
 MOST_PER_CLASS = 3000  # bounds the fit: this many training texts of either label at most
-MOST_ENTRIES = 20_000
 TOXIC_FROM = 0.7
 _STEMS = (4, 5, 6, 7)
 _LEAST_DOCUMENTS = 3
+_MARKS = 8
 # Digits and signs that stand in for letters.
 _SUBSTITUTES = dict(zip("0134578@$!|", "oieastbasil"))
 # Cyrillic and Greek letters that look like Latin ones.
@@ -108,16 +108,18 @@ def _terms(folded: str) -> set[str]:
 
 
 def _without_copies(folded: list[str]) -> list[str]:
-    """The texts, near copies left out: those that share one of four minimum word hashes with an earlier one."""
-    seen: set[tuple[int, int]] = set()
+    """The texts, near copies left out: those that share most of their minimum word-pair hashes with one earlier text."""
+    holders: dict[tuple[int, int], list[int]] = {}
     kept = []
     for text in folded:
         words = [f"{a} {b}" for a, b in zip(text.split(), text.split()[1:])] or [text]
         hashes = np.array([zlib.crc32(w.encode()) for w in set(words)], dtype=np.uint64)
-        marks = {(k, int(mix(hashes + np.uint64(k << 32)).min())) for k in range(4)}
-        if not marks & seen:
+        marks = [(k, int(mix(hashes + np.uint64(k << 32)).min())) for k in range(_MARKS)]
+        alike = Counter(earlier for mark in marks for earlier in holders.get(mark, ()))
+        if max(alike.values(), default=0) <= _MARKS // 2:
+            for mark in marks:
+                holders.setdefault(mark, []).append(len(kept))
             kept.append(text)
-        seen |= marks
     return kept
 
 
@@ -146,7 +148,7 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> Lexicon:
         weight = math.log((n + 0.5) / (total + 1)) - math.log((m + 0.5) / (other + 1))
         if weight > 1.5 and (strength := surprise(n, m)) > 2 * math.log(max(looked_at, 2)):
             firm[term] = (strength, weight)
-    chosen = sorted(firm, key=lambda t: (-firm[t][0], t))[:MOST_ENTRIES]
+    chosen = sorted(firm, key=lambda t: (-firm[t][0], t))
     lexicon = Lexicon({t: firm[t][1] for t in chosen}, _harmless(toxic, clean, chosen), 0.0)
     automaton = lexicon.automaton()
     return Lexicon(lexicon.entries, lexicon.exceptions, _best_limit([density(t, automaton) for t in toxic], [density(t, automaton) for t in clean]))
