@@ -44,9 +44,11 @@ def written_date(c: str | Column) -> Column:
 
     The text is cut at the first '+' and trimmed, and its leading date is
     taken; any zone offset ('+01:00' or '-05:00') is dropped, not applied.
-    Junk, empty text and impossible days such as 2017-02-30 give NULL.
+    Junk, empty text, a year or month alone, and impossible days such as
+    2017-02-30 give NULL.
     """
-    return F.trim(F.substring_index(col_(c), "+", 1)).try_cast("date")
+    start = F.trim(F.substring_index(col_(c), "+", 1))
+    return F.regexp_extract(start, r"^\d{4}-\d{1,2}-\d{1,2}", 0).try_cast("date")
 
 
 def round_half_even_6(c: str | Column) -> Column:

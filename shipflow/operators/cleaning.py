@@ -11,19 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.functions.columns import (
     allowed_payment_type,
+    exact_sum,
     label_as_int,
     missing,
+    nan_to_null,
     whole_number_text,
     written_date,
 )
 from shipflow.operators.quantiles import exact_quantiles
 from shipflow.schema import CRITICAL_COLUMNS, ITEM_KEY, LINE_ORDER, RAW_NAMES
+from shipflow.session import materialize
 
 # Outlier fences: q1 - LOWER_FENCE * iqr and q3 + UPPER_FENCE * iqr.
 LOWER_FENCE = 100.0
@@ -36,21 +40,50 @@ def normalize_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: whole_number_text(c) for c in present})
 
 
+def split_by_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs once, and the rows of all other keys; NULL key parts equal each other.
+
+    Only the key columns are aggregated. Few keys repeat, so their list is
+    usually small enough to be sent to the rows, which then stay in place.
+    """
+    repeats = df.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    repeats = materialize(repeats, "repeated_keys")  # its size then decides how it is joined
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+    return df.join(repeats, same, "left_anti"), df.join(repeats, same, "left_semi")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str] = ITEM_KEY, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Keep the first row per key in ``order``; NULL key parts equal each other.
 
-    One aggregation with map-side partial minimum: a key carried by a large
-    share of the rows is reduced inside every map task before the shuffle.
-    The struct's leading fields are the order columns, so its minimum is
-    the first row.
+    Rows of keys that occur once pass as they are. The others are reduced
+    inside every map task before the shuffle, however many rows a key has. The
+    struct's leading fields are the order columns, so its minimum is the first row.
     """
+    single, several = split_by_repeats(df, keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_first"))
-        .select(*keys, "_first.*")
-        .select(*df.columns)
+    first = several.groupBy(*keys).agg(F.min(packed).alias("_first")).select(*keys, "_first.*")
+    return single.unionByName(first.select(*df.columns))
+
+
+def correction_impact(lines: DataFrame) -> DataFrame:
+    """Per market, what the figures are with each item's first line and what they would be with its last.
+
+    An item stays in the market of its first line. Lines delivered twice change nothing.
+    """
+    figures = ["market", "sales", "label", "payment_type", "shipping_date"]
+    single, several = split_by_repeats(normalize_ids(lines, ITEM_KEY).select(*ITEM_KEY, *LINE_ORDER, *figures), ITEM_KEY)
+    line = F.struct(*LINE_ORDER, *figures)
+    both = single.select(line.alias("kept"), line.alias("latest")).unionByName(
+        several.groupBy(*ITEM_KEY).agg(F.min(line).alias("kept"), F.max(line).alias("latest")).drop(*ITEM_KEY)
+    )
+    # Spark takes NaN as equal to NaN.
+    same = reduce(Column.__and__, [F.col(f"kept.{c}").eqNullSafe(F.col(f"latest.{c}")) for c in figures[1:]])
+    return both.groupBy(F.col("kept.market").alias("market")).agg(
+        F.count("*").alias("items"),
+        F.count_if(~same).alias("corrected_items"),
+        *[F.coalesce(exact_sum(nan_to_null(f"{which}.sales")), F.lit(0.0)).alias(f"{which}_sales") for which in ("kept", "latest")],
+        *[F.count_if(F.col(f"{which}.label") == 1).alias(f"{which}_delayed") for which in ("kept", "latest")],
     )
 
 
@@ -171,18 +204,17 @@ def clean_from_deduped(deduped: DataFrame, fences: Fences) -> DataFrame:
     return out.select(*CLEANED_COLUMNS)
 
 
-def clean_and_audit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_and_audit(raw: DataFrame, deduped: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleaned lines and the per-rule audit, sharing one deduplication.
 
     The first-per-key lines feed the fences, the cleaned output and the
-    audit, so they are checkpointed once to the shared folder rather than
-    re-aggregated by each. Fails on empty input.
+    audit, so they are stored once rather than found anew by each; `deduped`
+    has them if they already are. Fails on empty input.
     """
-    from shipflow.session import materialize
-
     if raw.isEmpty():
         raise ValueError("no raw delivery lines to clean")
-    deduped = materialize(dedupe(raw), "first_lines")
+    if deduped is None:
+        deduped = materialize(dedupe(raw), "first_lines")
     fences = profit_fences(drop_null_critical(deduped))
     return clean_from_deduped(deduped, fences), cleaning_audit(raw, deduped, fences)
 

@@ -9,14 +9,22 @@ deliveries.
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.functions.columns import round_half_even_6
-from shipflow.schema import WEATHER_BODY_SCHEMA
+from shipflow.operators.nearby import nearest
+from shipflow.operators.sequencing import number_by_line
+from shipflow.schema import LINE_ORDER, WEATHER_BODY_SCHEMA
+from shipflow.session import materialize
+from shipflow.sources.tables import path_exists
 
 COORD = ["lat", "lon"]
 
@@ -120,16 +128,16 @@ def failed_lookup_retries(coords: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def with_reading(responses: DataFrame) -> DataFrame:
+    """Responses with temp, humidity and weather, NULL unless the status is 200 and the body parses."""
+    parsed = responses.withColumns({"_p": parse_weather_body(), "_ok": F.coalesce(F.col("http_status") == 200, F.lit(False)) & body_parses()})
+    values = {"temp": F.col("_p.main.temp"), "humidity": F.col("_p.main.humidity"), "weather": F.get(F.col("_p.weather"), 0).getField("main")}
+    return parsed.withColumns({name: F.when(F.col("_ok"), value) for name, value in values.items()}).drop("_p", "_ok")
+
+
 def weather_lookup_table(responses: DataFrame) -> DataFrame:
     """Per recorded coordinate: temp, humidity, weather from the latest response."""
-    latest = latest_responses(responses)
-    parsed = latest.withColumns({"_p": parse_weather_body(), "_ok": F.coalesce(F.col("http_status") == 200, F.lit(False)) & body_parses()})
-    return parsed.select(
-        *COORD,
-        F.when(F.col("_ok"), F.col("_p.main.temp")).alias("temp"),
-        F.when(F.col("_ok"), F.col("_p.main.humidity")).alias("humidity"),
-        F.when(F.col("_ok"), F.get(F.col("_p.weather"), 0).getField("main")).alias("weather"),
-    )
+    return with_reading(latest_responses(responses)).select(*COORD, "temp", "humidity", "weather")
 
 
 def enrich_with_weather(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -144,29 +152,101 @@ def enrich_with_weather(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
     return keyed.join(lookup, COORD, "left").drop(*COORD).select(*cleaned.columns, "temp", "humidity", "weather")
 
 
-Fetcher = Callable[[float, float], tuple[int | None, str | None]]
+def fill_from_nearby(coords: DataFrame, responses: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """A reading for each coordinate: its own, else that of the nearest coordinate that has one within `max_km`.
 
-
-def fetch_missing_lookups(coords: DataFrame, stored: DataFrame, fetcher: Fetcher, partitions: int = 5) -> DataFrame:
-    """Request coordinates absent from the stored responses, in parallel tasks.
-
-    Only the pairs without a stored response are requested (anti join);
-    ``partitions`` tasks issue requests concurrently, sharing the rate limit.
-    The caller stores the result before using it, so retried tasks do not
-    repeat requests that already succeeded.
+    A reading is usable if it has a temperature. Returns lat, lon, source
+    ('own', 'nearby' or 'none'), from_lat, from_lon, distance_km, temp,
+    humidity and weather; the last six are NULL for 'none'.
+    """
+    readings = weather_lookup_table(responses).filter(F.col("temp").isNotNull()).withColumnsRenamed({"lat": "from_lat", "lon": "from_lon"})
+    readings = materialize(readings, "readings")
+    needed = coords.select(*COORD).distinct()
+    own = readings.select(F.col("from_lat").alias("lat"), F.col("from_lon").alias("lon"), "from_lat", "from_lon", F.lit(0.0).alias("distance_km"))
+    lacking = needed.join(own, COORD, "left_anti")
+    sources = own.withColumn("source", F.lit("own")).unionByName(nearest(lacking, readings, max_km).withColumn("source", F.lit("nearby")))
+    out = needed.join(sources, COORD, "left").join(readings, ["from_lat", "from_lon"], "left")
+    columns = [*COORD, F.coalesce("source", F.lit("none")).alias("source"), "from_lat", "from_lon", "distance_km", "temp", "humidity", "weather"]
+    return out.select(*columns)
+
+
+Fetcher = Callable[[dict, int], tuple[int | None, str | None]]
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How fast a service may be asked. Times are in seconds."""
+
+    batch: int = 50
+    at_once: int = 5  # requests over the whole job
+    attempts: int = 3  # for each place, repeated only after a failure
+    timeout: float = 10.0
+    pause: float = 1.0  # between batches
+    backoff: float = 1.0  # before the first repeat, twice as long before the next
+
+
+def _asked(places: list[dict], fetch: Fetcher, pace: Pace) -> Iterator[tuple[int, int | None, str | None]]:
+    """Requests made, last status and body for each place, one request at a time."""
+    waiting = ThreadPoolExecutor(pace.attempts * max(len(places), 1))  # a request given up on keeps its thread
+    for place in places:
+        for attempt in range(1, pace.attempts + 1):
+            try:
+                status, body = waiting.submit(fetch, place, attempt).result(pace.timeout)
+            except Exception:  # a service's errors are failures to repeat; their text may hold its key
+                status, body = None, None
+            if status == 200 and _is_object(body):
+                break
+            if attempt < pace.attempts:
+                time.sleep(pace.backoff * 2 ** (attempt - 1))
+        yield attempt, status, body
+    waiting.shutdown(wait=False, cancel_futures=True)
+
+
+def _is_object(body: str | None) -> bool:
+    try:
+        return isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
+
+
+def fetch_lookups(places: DataFrame, fetch: Fetcher, store: str, pace: Pace = Pace()) -> DataFrame:
+    """Ask a service for each place, at a bounded pace, in batches that are stored one by one.
+
+    `places` has lat, lon, and place (1, 2, ... in the order to ask); `fetch`
+    gets a row as a dict and the number of the attempt, and returns a status
+    and a body. It runs in the tasks, where it finds its own key, so that none
+    is stored. Each batch is complete in the folder `store` before the next
+    starts, and a later run goes on with the first one that isn't. Returns
+    lat, lon, batch, attempts, http_status and body.
     """
-    todo = coords.select(*COORD).join(stored.select(*COORD).distinct(), COORD, "left_anti")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [fetcher(float(a), float(b)) for a, b in zip(pdf["lat"], pdf["lon"])]
-            yield pd.DataFrame(
-                {
-                    "lat": pdf["lat"],
-                    "lon": pdf["lon"],
-                    "http_status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "body": [r[1] for r in results],
-                }
+    spark = places.sparkSession
+    columns = "lat double, lon double, batch bigint, attempts int, http_status int, body string"
+    last = places.agg(F.max("place")).first()[0] or 0
+    names = [f"batch={k:09d}" for k in range(1, -(-last // pace.batch) + 1)]
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            answers = list(_asked(rows.to_dict("records"), fetch, pace))
+            found = pd.DataFrame(answers, columns=["attempts", "http_status", "body"]).astype({"http_status": "Int32"})
+            yield pd.concat([rows[["lat", "lon"]], (rows["place"] - 1) // pace.batch + 1, found], axis=1).set_axis(
+                ["lat", "lon", "batch", "attempts", "http_status", "body"], axis=1
             )
 
-    return todo.repartition(partitions).mapInPandas(run, "lat double, lon double, http_status int, body string")
+    for k, name in enumerate(names):
+        if path_exists(spark, f"{store}/{name}/_SUCCESS"):
+            continue
+        due = places.filter(F.col("place").between(k * pace.batch + 1, (k + 1) * pace.batch))
+        # One task for each request that may run at once.
+        due.repartition(pace.at_once).mapInPandas(ask, columns).write.mode("overwrite").parquet(f"{store}/{name}")
+        if k + 1 < len(names):
+            time.sleep(pace.pause)
+    return spark.read.schema(columns).parquet(*[f"{store}/{n}" for n in names]) if names else spark.createDataFrame([], columns)
+
+
+def places_to_ask(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The coordinates of the lines that no stored response has, numbered from 1 by the first line that has them."""
+    known = rounded_coordinates(lines).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    first = known.groupBy(*COORD).agg(F.min(F.struct(*LINE_ORDER)).alias("first")).select(*COORD, "first.*")
+    if stored is not None:
+        first = first.join(stored.select(*COORD).distinct(), COORD, "left_anti")
+    return number_by_line(first, name="place").select(*COORD, F.col("place").cast("bigint"))

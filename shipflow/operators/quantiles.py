@@ -13,6 +13,7 @@ aggregate partially on the map side; the driver sees one row per group.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +84,13 @@ def grouped_exact_quantiles(
     probs: Mapping[str, float],
     accuracy: int = ACCURACY,
     most_sorted: int = MOST_SORTED,
+    interpolated: bool = True,
 ) -> DataFrame:
     """One row per group: ``n`` and one column per named probability.
 
     A quantile is the value at position p*(n-1) of the group's sorted
-    non-NULL, non-NaN values, linearly interpolated between neighbours.
+    non-NULL, non-NaN values, linearly interpolated between neighbours; or,
+    not interpolated, the ceil(p*n)-th of them.
     """
     groups = list(groups)
     names = list(probs)
@@ -134,7 +137,8 @@ def grouped_exact_quantiles(
     counted = joined.groupBy(*groups).agg(*aggs)
     outs = []
     for i, (name, p) in enumerate(zip(names, ps)):
-        pos = F.lit(p) * (F.col("n") - 1)
+        # As a decimal, so that a tenth of n is exact.
+        pos = F.lit(p) * (F.col("n") - 1) if interpolated else F.greatest(F.ceil(F.lit(Decimal(str(p))) * F.col("n")) - 1, F.lit(0))
         r1 = F.floor(pos)
         r2 = F.least(r1 + 1, F.col("n") - 1)
         frac = pos - r1

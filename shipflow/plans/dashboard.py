@@ -59,11 +59,11 @@ def bi_fact_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.filter_domains(_view(spark, data_dir, "dim_market", "dim_shipping", "dim_customer"))
+    return bi.filter_domains(_view(spark, data_dir, "dim_market", "dim_shipping"))
 
 
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.saved_filter_kpis(_view(spark, data_dir, "dim_market", "dim_shipping", "dim_customer"), read_dashboard_filters(spark, data_dir))
+    return bi.saved_filter_kpis(_view(spark, data_dir, "dim_market", "dim_shipping"), read_dashboard_filters(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,23 @@ rows. Jobs that publish tables write them under the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shipflow.operators import declared
 from shipflow.operators.incremental import FILES_PER_STEP, merge_dimension_keys, merge_first_lines
 from shipflow.plans import inputs
-from shipflow.session import folder_key, new_run_path, work_path
-from shipflow.sources.catalog import WAREHOUSE, point_table, reload_table
+from shipflow.schema import LINE_ORDER, RAW_SCHEMA
+from shipflow.session import folder_key, materialize, new_run_path, work_path
+from shipflow.sources.catalog import WAREHOUSE, define_table, point_table, reload_table, replace_table
+from shipflow.sources.plain_csv import as_declared, inferred_types, read_plain_csv
 from shipflow.sources.tables import read_marker, write_marker, write_parquet
 
 RAW_TABLE = "staging.raw_delivery_data"
+TYPES_TABLE = "staging.extract_types"
 CLEANED_TABLE = "staging.cleaned_delivery_data"
 AUDIT_TABLE = "staging.cleaning_audit"
 LOOKUP_TABLE = "staging.weather_lookup"
@@ -44,6 +50,20 @@ def ingest_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_table(inputs.raw(spark, data_dir), RAW_TABLE)
 
 
+def load_plain_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load plain CSV extracts into the raw staging table, each record numbered in its file.
+
+    The types found in the texts are reported in the catalog's table
+    staging.extract_types. Returns extract_file, row_no and the declared columns.
+    """
+    values = T.StructType([field for field in RAW_SCHEMA if field.name not in LINE_ORDER])
+    texts = materialize(read_plain_csv(spark, folder), "plain_extracts")
+    replace_table(inferred_types(texts, values.names), TYPES_TABLE)
+    rows = as_declared(texts, values)
+    reload_table(rows.withColumnRenamed("row_no", "line_no").select(RAW_SCHEMA.names), RAW_TABLE)
+    return rows
+
+
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw lines into the cleaned staging table and record the per-rule audit.
 
@@ -104,6 +124,44 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded["fact_shipments"]
 
 
+def load_declared_warehouse(spark: SparkSession, data_dir: str, database: str = "declared") -> DataFrame:
+    """Load the star schema into tables with declared types; rows that break them go to a quarantine table.
+
+    All tables are written to a new folder first and then defined anew over
+    it, so a failed load leaves the last one in place and a repeated load
+    doubles nothing. Returns the stored fact.
+    """
+    star = inputs.star(spark, data_dir)
+    run = new_run_path(spark, "declared")
+    judged = {name: declared.conform(name, star[name]) for name in STAR_TABLES}
+    for name in STAR_TABLES:
+        fact = name == "fact_shipments"
+        rows = declared.fitting_facts(judged[name], judged) if fact else declared.fitting(judged[name])
+        rows.write.parquet(f"{run}/{name}")
+        declared.rejected(name, judged[name]).write.mode("append").parquet(f"{run}/quarantine")
+    define_table(spark, f"{database}.quarantine", "table_name STRING, reason STRING, record STRING", f"{run}/quarantine")
+    for name in STAR_TABLES:
+        define_table(spark, f"{database}.{name}", declared.DECLARED_TABLES[name], f"{run}/{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.vw_ml_otd_dataset AS {declared.MODEL_VIEW.format(database)}")
+    return spark.table(f"{database}.fact_shipments")
+
+
+def load_time_parameter(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load the star schema with a stated load time; returns each dimension's rows and the stamp they carry.
+
+    By default the load time is the midnight after the latest extract day, so
+    a rerun or a backfill of the same extracts stamps all rows alike.
+    """
+    load_time = load_time or inputs.logical_load_time(inputs.raw(spark, data_dir))
+    loaded = publish_star_schema(inputs.enriched(spark, data_dir), work_path(spark, "star", folder_key(data_dir)), load_time)
+    counts = [
+        loaded[name].agg(F.count("*").alias("row_count"), F.max("created_at").alias("created_at")).select(F.lit(name).alias("table_name"), "*")
+        for name in STAR_TABLES
+        if name != "fact_shipments"
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table after writing the warehouse and enriched tables as Parquet and reading back."""
     enriched = enrich_deliveries_weather(spark, data_dir)
@@ -207,8 +265,6 @@ _NO_NULL_TEXT = "\u0000null\u0000"
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV extracts with the declared schema, no inference; a missing path fails."""
-    from shipflow.schema import RAW_SCHEMA
-
     return spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).option("nullValue", _NO_NULL_TEXT).csv(path)
 
 

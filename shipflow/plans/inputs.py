@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.operators.cleaning import clean_and_audit
+from shipflow.operators.cleaning import clean_and_audit, dedupe
 from shipflow.operators.enrichment import distinct_coordinates, enrich_with_weather, weather_lookup_table
 from shipflow.operators.warehouse import DIMENSIONS, build_dim_time, build_dimension, build_fact, normalize_columns
 from shipflow.session import new_run_path, work_path
@@ -44,7 +44,7 @@ STAR_TABLES = [
 ]
 
 
-RULES_VERSION = 2  # raise it when a stage's rules change, so that older results are built anew
+RULES_VERSION = 3  # raise it when a stage's rules change, so that older results are built anew
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
@@ -79,11 +79,17 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery_raw(spark, data_dir)
 
 
+def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first line of each item, published once per version of the raw extracts."""
+    folder = stage_folder(spark, "first_lines", data_dir, ["delivery_raw"], lambda: {"lines": dedupe(raw(spark, data_dir))})
+    return spark.read.parquet(f"{folder}/lines")
+
+
 def cleaning_folder(spark: SparkSession, data_dir: str) -> str:
     """Where the cleaned lines and their audit are stored, as tables cleaned and audit."""
 
     def build() -> dict[str, DataFrame]:
-        cleaned_lines, audit = clean_and_audit(raw(spark, data_dir))
+        cleaned_lines, audit = clean_and_audit(raw(spark, data_dir), first_lines(spark, data_dir))
         return {"cleaned": cleaned_lines, "audit": audit}
 
     return stage_folder(spark, "cleaned", data_dir, ["delivery_raw"], build)
@@ -129,13 +135,13 @@ def logical_load_time(raw_lines: DataFrame) -> dt.datetime:
     """Load time of a run: midnight after the latest extract day.
 
     Deriving it from the data makes a rerun of the same extracts stamp the
-    same ``created_at``; a file name without a date falls back to today.
+    same ``created_at``. When no file name has a valid date, it is now.
     """
     day = raw_lines.select(
         F.max(F.try_to_date(F.regexp_extract("extract_file", r"(\d{8})", 1), "yyyyMMdd")).alias("d")
     ).first()["d"]
     if day is None:
-        day = dt.date.today()
+        return dt.datetime.now()
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from shipflow.operators import features as fe
 from shipflow.operators import sampling, training
+from shipflow.operators.drift import drift_report
 from shipflow.plans import inputs
 from shipflow.schema import SHIPPING_MODES
 from shipflow.session import folder_key, work_path
-from shipflow.sources.tables import path_exists, read_scoring_requests
+from shipflow.sources.tables import read_scoring_requests
 
 DAILY_SETTING = training.TreeSetting(trees=8, depth=5, learning_rate=0.3, subsample=0.5, colsample=0.3)
 SEED = 42
@@ -205,7 +206,7 @@ def train_delay_model(
 def _saved_model(spark: SparkSession, data_dir: str):
     """The data folder's model; the first time, one of the daily setting is fitted and saved."""
     path = _model_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/trees"):
+    if not training.model_saved(spark, path):
         train_delay_model(spark, data_dir, setting=DAILY_SETTING)
     return training.load_model(spark, path)
 
@@ -275,6 +276,35 @@ def score_delivery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def compare_shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each valid request is to be late under each shipping mode, all else as submitted."""
+    model, meta = _saved_model(spark, data_dir)
+    requests = read_scoring_requests(spark, data_dir).filter(request_validity())
+    modes = F.explode(F.array(*[F.lit(mode) for mode in SHIPPING_MODES]))
+    each = requests.withColumnRenamed("shipping_mode", "submitted_mode").withColumn("shipping_mode", modes)
+    scored = training.predict(model, request_features(each, meta["vocabulary"]))
+    place = Window.partitionBy("request_id").orderBy("prob_delayed", "shipping_mode")
+    submitted = (F.col("shipping_mode") == F.col("submitted_mode")).alias("submitted")
+    return scored.select("request_id", "shipping_mode", submitted, "prob_delayed", F.row_number().over(place).alias("mode_rank"))
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the valid requests have drifted from the training rows, feature by feature."""
+    requests = read_scoring_requests(spark, data_dir).filter(request_validity())
+    requests = requests.withColumn("order_item_discount_rate", F.col("discount_pct") / 100)
+    numbers = ["sales", "profit_per_order", "order_item_quantity", "order_item_discount_rate"]
+    return drift_report(_value_features(spark, data_dir), requests, numbers, ["shipping_mode"])
+
+
+def backtest_delay_model(spark: SparkSession, data_dir: str, setting: training.TreeSetting = DAILY_SETTING) -> DataFrame:
+    """Each quarter scored by a model that was fitted on everything earlier."""
+    rows = _value_features(spark, data_dir)
+    # Straight from the text: a vocabulary fitted on all rows would know the future.
+    modes = [c.removeprefix("shipping_mode_") for c in fe.MODEL_FEATURES if c.startswith("shipping_mode_")]
+    rows = rows.withColumns({f"shipping_mode_{m}": F.coalesce((F.col("shipping_mode") == m).cast("int"), F.lit(0)) for m in modes})
+    return training.backtest(training.with_features(fe.model_features(rows)), setting, SEED)
+
+
 def score_all_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved model to every fact row, labelled or not, and write the scores."""
     model, meta = _saved_model(spark, data_dir)

@@ -31,10 +31,33 @@ def first_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.first_line_per_key(raw)
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, how the figures would change if an item's last line replaced its first."""
+    return cleaning.correction_impact(inputs.raw(spark, data_dir))
+
+
+# DuckDB statement of the same over delivery_raw.
+CORRECTION_IMPACT_SQL = """
+WITH lines AS (
+  SELECT extract_file, line_no, market, sales, label, payment_type, shipping_date,
+         [CASE WHEN NOT isnan(id) THEN CAST(trunc(id) AS HUGEINT) END FOR id IN [order_id, customer_id, product_card_id]] AS item
+  FROM delivery_raw),
+items AS (
+  SELECT arg_min(lines, (extract_file, line_no)) AS kept, arg_max(lines, (extract_file, line_no)) AS latest
+  FROM lines GROUP BY item)
+SELECT kept.market AS market, count(*) AS items,
+  count(*) FILTER (kept.sales IS DISTINCT FROM latest.sales OR kept.label IS DISTINCT FROM latest.label
+    OR kept.payment_type IS DISTINCT FROM latest.payment_type OR kept.shipping_date IS DISTINCT FROM latest.shipping_date) AS corrected_items,
+  coalesce(sum(kept.sales::DECIMAL(20, 4)) FILTER (NOT isnan(kept.sales)), 0)::DOUBLE AS kept_sales,
+  coalesce(sum(latest.sales::DECIMAL(20, 4)) FILTER (NOT isnan(latest.sales)), 0)::DOUBLE AS latest_sales,
+  count(*) FILTER (kept.label = 1) AS kept_delayed, count(*) FILTER (latest.label = 1) AS latest_delayed
+FROM items GROUP BY kept.market
+"""
+
+
 def _survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines left after first-per-key and the NULL check, as cleaning sees them."""
-    raw = inputs.raw(spark, data_dir)
-    return cleaning.drop_null_critical(cleaning.first_per_key(cleaning.normalize_ids(raw, ITEM_KEY)))
+    return cleaning.drop_null_critical(inputs.first_lines(spark, data_dir))
 
 
 def profit_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +169,7 @@ QUALITY_THRESHOLDS = {"completeness": 0.95, "validity": 0.98, "consistency": 0.9
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, validity and consistency of the extract against fixed thresholds."""
     raw = inputs.raw(spark, data_dir)
-    firsts = cleaning.parse_dates(cleaning.first_per_key(cleaning.normalize_ids(raw, ITEM_KEY)))
+    firsts = cleaning.parse_dates(inputs.first_lines(spark, data_dir))
     complete = cleaning.critical_ok(firsts)
     valid = cleaning.margin_ok() & cleaning.temporal_ok() & allowed_payment_type("payment_type").isNotNull()
     shares = firsts.agg(

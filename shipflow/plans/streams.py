@@ -26,6 +26,29 @@ def stream_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return es.stream_market_kpis(lines, checkpoint, sink)
 
 
+def stream_market_kpis_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-market totals over each item's first line, right in whatever order the files arrive."""
+    checkpoint, sink = _folders(spark, "market_kpis_order", data_dir)
+    lines = es.extract_line_stream(spark, table_path(data_dir, "delivery_raw"))
+    return es.stream_market_kpis_order(lines, checkpoint, sink)
+
+
+# DuckDB statement of the same totals over delivery_raw.
+STREAM_MARKET_KPIS_ORDER_SQL = """
+WITH items AS (
+  SELECT arg_min(lines, (extract_file, line_no)) AS line
+  FROM (SELECT extract_file, line_no, market, sales, label,
+          [CASE WHEN NOT isnan(id) THEN CAST(trunc(id) AS HUGEINT) END FOR id IN [order_id, customer_id, product_card_id]] AS item
+        FROM delivery_raw) AS lines
+  GROUP BY lines.item)
+SELECT line.market AS market, count(*) AS lines,
+  coalesce(sum(line.sales::DECIMAL(20, 4)) FILTER (NOT isnan(line.sales)), 0)::DOUBLE AS total_sales,
+  count(*) FILTER (line.label = 1) AS delayed, count(*) FILTER (line.label IN (0, -1)) AS on_time,
+  count(*) FILTER (line.label IS NULL) AS unlabelled
+FROM items WHERE line.market IS NOT NULL GROUP BY 1
+"""
+
+
 def stream_new_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rounded coordinate with the extract line that first carried it."""
     checkpoint, sink = _folders(spark, "new_coordinates", data_dir)

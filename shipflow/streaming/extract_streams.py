@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shipflow.functions.columns import round_half_even_6, written_date
-from shipflow.schema import RAW_SCHEMA
+from shipflow.functions.columns import exact_sum, nan_to_null, round_half_even_6, written_date
+from shipflow.operators.cleaning import normalize_ids
+from shipflow.schema import ITEM_KEY, LINE_ORDER, RAW_SCHEMA
 from shipflow.sources.tables import conform, list_names, path_exists
 
 
@@ -92,6 +94,46 @@ def stream_market_kpis(lines: DataFrame, checkpoint: str, sink: str) -> DataFram
     return spark.read.parquet(f"{sink}/{max(done)}")
 
 
+def stream_market_kpis_order(lines: DataFrame, checkpoint: str, sink: str) -> DataFrame:
+    """Per-market totals over each item's first line, however the lines arrive.
+
+    Every batch stores, for the items that it touches, the earliest of their
+    lines. The earliest of several earliest lines is the earliest of all, so
+    neither order, cuts, repeats nor restarts matter: an earlier line that
+    arrives late takes the place of the one counted so far in all totals. At
+    the end of a run, the new batches are merged with the items known before
+    into one table, from which the totals are added up and the next run goes on.
+    """
+    spark = lines.sparkSession
+    figures = ["market", "sales", "label"]
+    kept = StructType([RAW_SCHEMA[c] for c in [*LINE_ORDER, *figures]])
+    schema = f"{', '.join(f'{c} string' for c in ITEM_KEY)}, line {kept.simpleString()}"
+
+    def first_lines(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ITEM_KEY).agg(F.min("line").alias("line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first_lines(batch).write.mode("overwrite").parquet(_batch_path(f"{sink}/changes", batch_id))
+
+    items = normalize_ids(lines, ITEM_KEY).select(*ITEM_KEY, F.struct(*LINE_ORDER, *figures).alias("line"))
+    _run(items.writeStream.foreachBatch(write), checkpoint)
+
+    merged = max(_done_batches(spark, f"{sink}/items"), default=None)
+    new = [n for n in _done_batches(spark, f"{sink}/changes") if merged is None or n > merged]
+    if new:
+        paths = [f"{sink}/changes/{n}" for n in new] + ([f"{sink}/items/{merged}"] if merged else [])
+        merged = max(new)
+        first_lines(spark.read.schema(schema).parquet(*paths)).write.mode("overwrite").parquet(f"{sink}/items/{merged}")
+    known = spark.read.schema(schema).parquet(f"{sink}/items/{merged}") if merged else spark.createDataFrame([], schema)
+    return known.select("line.*").filter(F.col("market").isNotNull()).groupBy("market").agg(
+        F.count("*").alias("lines"),
+        F.coalesce(exact_sum(nan_to_null("sales")), F.lit(0.0)).alias("total_sales"),
+        F.count_if(F.col("label") == 1).alias("delayed"),
+        F.count_if(F.col("label").isin(0, -1)).alias("on_time"),
+        F.count_if(F.col("label").isNull()).alias("unlabelled"),
+    )
+
+
 def stream_new_coordinates(lines: DataFrame, checkpoint: str, sink: str) -> DataFrame:
     """Emit each rounded coordinate once, the first time it appears.
 

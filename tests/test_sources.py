@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
-import math
+import os
 import tempfile
+import time
 
 import pytest
-from pyspark.sql import functions as F
 
-from shipflow.operators import bi
-from shipflow.operators.enrichment import fetch_missing_lookups, parse_weather_responses
+from shipflow.operators import bi, enrichment
 from shipflow.sources import catalog
 from shipflow.sources.tables import read_star_tables
 
 
-def fake_weather(lat: float, lon: float):
-    """A made-up lookup service: a function of the coordinate, no network."""
-    a = math.floor(abs(lat))
-    if a == 25:
-        return 500, '{"cod": 500}'
-    weather = "[]" if a == 35 else '[{"main": "%s"}]' % ["Clear", "Clouds", "Rain"][a % 3]
-    return 200, '{"main": {"temp": %s, "humidity": %s}, "weather": %s}' % (40 - 0.75 * a, 30 + a, weather)
+def fake_weather(place: dict, attempt: int):
+    """A made-up lookup service: no network, and every third place answers only when asked again."""
+    at = int(place["place"])
+    if at % 7 == 0:
+        raise ConnectionError("made up: no answer")
+    if at % 3 == 0 and attempt == 1:
+        return (500, '{"cod": 500}') if at % 2 else (200, '{"main": ')
+    if at == 11:
+        time.sleep(2)
+    return 200, '{"main": {"temp": %d, "humidity": 50}, "weather": [{"main": "Rain"}]}' % at
 
 
-def test_fetch_requests_only_missing_coordinates(spark):
-    coords = spark.createDataFrame([(25.5, 1.0), (35.1, 2.0), (10.2, 3.0), (11.0, 4.0)], "lat double, lon double")
-    stored = spark.createDataFrame([(11.0, 4.0)], "lat double, lon double")
-    got = fetch_missing_lookups(coords, stored, fake_weather, partitions=2)
-    rows = {(r["lat"], r["lon"]): r for r in got.collect()}
-    assert set(rows) == {(25.5, 1.0), (35.1, 2.0), (10.2, 3.0)}
-    parsed = parse_weather_responses(
-        got.withColumn("request_id", F.monotonically_increasing_id()).withColumn("requested_at", F.current_timestamp())
-    ).collect()
-    by = {(r["lat"], r["lon"]): r for r in parsed}
-    assert by[(25.5, 1.0)]["temp"] is None
-    assert by[(35.1, 2.0)]["condition"] is None and by[(35.1, 2.0)]["humidity"] == 65.0
-    assert by[(10.2, 3.0)]["condition"] == "Clouds"
+def test_lookups_are_paced_and_go_on_where_they_stopped(spark, tmp_path):
+    lines = [(10.0 + (n % 20), 1.0, "a", 100 - n) for n in range(60)] + [(None, 1.0, "a", 0), (5.0, 5.0, "a", 200), (1.0, 1.0, "a", 201)]
+    frame = spark.createDataFrame(lines, "latitude double, longitude double, extract_file string, line_no long")
+    places = enrichment.places_to_ask(frame, spark.createDataFrame([(5.0, 5.0)], "lat double, lon double"))
+    assert [r["lat"] for r in places.orderBy("place").collect()] == [10.0 + n for n in reversed(range(20))] + [1.0]
+    pace = enrichment.Pace(batch=6, at_once=2, timeout=1.0, pause=0, backoff=0)
+    store = str(tmp_path / "lookups")
+
+    def stops(place, attempt):
+        if place["place"] > 12:
+            os._exit(1)  # made up: the machine goes down in the third batch
+        return fake_weather(place, attempt)
+
+    with pytest.raises(Exception):
+        enrichment.fetch_lookups(places, stops, store, pace)
+    kept = {name: os.path.getmtime(f"{store}/{name}/_SUCCESS") for name in sorted(os.listdir(store)) if os.path.exists(f"{store}/{name}/_SUCCESS")}
+    assert list(kept) == ["batch=000000001", "batch=000000002"]
+    found = enrichment.with_reading(enrichment.fetch_lookups(places, fake_weather, store, pace)).join(places, ["lat", "lon"])
+    assert kept == {name: os.path.getmtime(f"{store}/{name}/_SUCCESS") for name in kept}  # no request is repeated
+    got = {r["place"]: (r["batch"], r["attempts"], r["http_status"], r["temp"]) for r in found.collect()}
+    failed = {7, 11, 14, 21}
+    assert got == {
+        n: (1 + (n - 1) // 6, *((3, None, None) if n in failed else (2 if n % 3 == 0 else 1, 200, float(n)))) for n in range(1, 22)
+    }
 
 
 def test_missing_dimension_leaves_nulls_missing_fact_fails(spark):
