@@ -37,7 +37,7 @@ from shipflow.session import materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)",
+    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -60,8 +60,12 @@ _ASIDE_WORDS = set(
     " sidebar social sponsored subscribe widget".split()
 )
 _MAIN_WORDS = {"article", "main", "content"}
-_FRAMES = {"html", "body", "main", "article"}
+_FRAMES = {"html", "body", "main"}
+# Names that begin with these tell of something else on the page, or what the page is about.
+_DESCRIBES = set("has with without no not is hide show category tag type format theme".split())
+_HEADED = {"article", "content", "entry", "post", "story"}  # the header of one of these holds its headline
 _MAIN = re.compile(r"^(?:article|main)\b|\.(?:article|main)\b")
+_HEADING = re.compile(r"(?:^|/)h[1-6][^/]*$")
 _LEAST_PAGES = 3  # two pages with the same text may as well be copies
 _SITE = ["host", "framed"]
 MERGED_AT_ONCE = 64  # streams or wrappers that one task aligns for a host, about
@@ -70,15 +74,25 @@ MERGED_AT_ONCE = 64  # streams or wrappers that one task aligns for a host, abou
 def _telling_names(element: str, attributes: str) -> list[str]:
     """The words of those class names, ids and roles that tell what an element is for.
 
-    A name counts if all its words do: `cookie-notice` does, `has-sidebar`
-    tells of something else on the page. The elements that hold a page or its
-    main text are what they are, whatever their classes say.
+    One word is enough: `comment-list` and `main-nav` are no main text. But
+    `has-sidebar` tells of something else on the page, and an `article-header`
+    belongs to its article. The elements that hold a page are what they are,
+    whatever their classes say, and an article is a comment or an advert only
+    if a name says nothing else.
     """
     if element in _FRAMES:
         return []
-    names = " ".join(x.strip("\"'") for x in _MARKED.findall(attributes)).lower().split()
-    words = [set(re.findall(r"[^\W\d_]+", name)) for name in names]
-    return sorted(set().union(*(w for w in words if w <= _ASIDE_WORDS or w <= _MAIN_WORDS)))
+    telling: set[str] = set()
+    for name in " ".join(x.strip("\"'") for x in _MARKED.findall(attributes)).lower().split():
+        words = re.findall(r"[^\W\d_]+", name)
+        aside = _ASIDE_WORDS.intersection(words)
+        if not words or words[0] in _DESCRIBES or (aside == {"header"} and _HEADED.intersection(words)):
+            continue
+        if aside and (element != "article" or aside.issuperset(words)):
+            telling |= aside
+        elif _MAIN_WORDS.issuperset(words):
+            telling.update(words)
+    return sorted(telling)
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
@@ -212,10 +226,17 @@ def _is_aside(key: str) -> bool:
     return name in _ASIDE_TAGS or bool(_ASIDE_WORDS.intersection(marks))
 
 
+def _mark(path: str, text: str) -> int | None:
+    """A hash of a text and its place. Headings have none: an article may share them with others, and still needs them."""
+    if _HEADING.search(path):
+        return None
+    return int.from_bytes(blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [main_blocks(page_blocks(x or "")) for x in batch.column("html").to_pylist()]
-        marks = [[int.from_bytes(blake2b(f"{p} {t}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for p, t in own] for _, own in found]
+        marks = [[_mark(path, text) for path, text in own] for _, own in found]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("page_id"),
@@ -237,7 +258,7 @@ def repeated_texts(read: DataFrame) -> DataFrame:
     """
     pages = read.select(*_SITE, "marks", F.xxhash64("marks").alias("page"))
     totals = pages.select(*_SITE, "page").distinct().groupBy(_SITE).agg(F.count("*").alias("pages"))
-    held = pages.select(*_SITE, "page", F.explode("marks").alias("mark")).distinct().groupBy(*_SITE, "mark").agg(F.count("*").alias("n"))
+    held = pages.select(*_SITE, "page", F.explode(F.array_compact("marks")).alias("mark")).distinct().groupBy(*_SITE, "mark").agg(F.count("*").alias("n"))
     common = held.filter(F.col("n") >= _LEAST_PAGES).join(totals, _SITE).filter(2 * F.col("n") >= F.col("pages"))
     return common.groupBy(_SITE).agg(F.collect_list("mark").alias("repeated"))
 
