@@ -189,7 +189,8 @@ def test_load_time_without_a_date_in_the_names(spark):
     from shipflow.plans import inputs
 
     lines = spark.createDataFrame([("extract.csv",), ("extract_99999999.csv",)], "extract_file string")
-    assert inputs.logical_load_time(lines).date() == dt.date.today() + dt.timedelta(days=1)
+    began = dt.datetime.now()
+    assert began <= inputs.logical_load_time(lines) <= dt.datetime.now()
 
 
 def test_a_later_session_finds_stored_results(tmp_path):
