@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipflow.operators import analytics
+from shipflow.operators import analytics, spellings
 from shipflow.plans import inputs
 
 
@@ -40,6 +40,11 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_concentration(inputs.cleaned(spark, data_dir))
 
 
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a market, place or product in the cleaned lines, with the name it stands for."""
+    return spellings.unify_spellings(inputs.cleaned(spark, data_dir))
+
+
 def _gaps_sql() -> str:
     from shipflow.plans.etl import CLEANED_LINES_SQL
 

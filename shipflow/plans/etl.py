@@ -7,6 +7,7 @@ rows. Jobs that publish tables write them under the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from shipflow.operators import declared
 from shipflow.operators.incremental import FILES_PER_STEP, merge_dimension_keys, merge_first_lines
+from shipflow.operators.masking import mask_customers
 from shipflow.plans import inputs
 from shipflow.schema import LINE_ORDER, RAW_SCHEMA
 from shipflow.session import folder_key, materialize, new_run_path, work_path
@@ -28,6 +30,7 @@ CLEANED_TABLE = "staging.cleaned_delivery_data"
 AUDIT_TABLE = "staging.cleaning_audit"
 LOOKUP_TABLE = "staging.weather_lookup"
 ENRICHED_TABLE = "staging.enriched_data"
+MASKED_TABLE = "masked.deliveries"
 
 STAR_TABLES = [
     "dim_market",
@@ -74,6 +77,18 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_table(spark, CLEANED_TABLE, f"{folder}/cleaned")
 
 
+def mask_deliveries(spark: SparkSession, data_dir: str, secret: str | None = None, least_customers: int = 5) -> DataFrame:
+    """Write a copy of the cleaned lines that hides who the customers are, named masked.deliveries in the catalog.
+
+    Copies made with the same secret have the same pseudonyms and can be joined.
+    Without one, a secret is drawn for this copy alone and kept nowhere.
+    """
+    path = new_run_path(spark, "masked")
+    write_parquet(mask_customers(inputs.cleaned(spark, data_dir), secret or secrets.token_hex(32), least_customers), path)
+    point_table(spark, MASKED_TABLE, path)
+    return spark.read.parquet(path)
+
+
 def enrich_deliveries_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach weather by rounded coordinate from the recorded lookups.
 

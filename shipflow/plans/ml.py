@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from shipflow.operators import features as fe
 from shipflow.operators import sampling, training
+from shipflow.operators.delay_drivers import delay_drivers
 from shipflow.operators.drift import drift_report
+from shipflow.operators.track_record import TRACKED
+from shipflow.operators.track_record import track_record_features as track_record
 from shipflow.plans import inputs
 from shipflow.schema import SHIPPING_MODES
 from shipflow.session import folder_key, work_path
@@ -68,6 +71,16 @@ def value_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three traits, with how much more often they run late than their parts."""
+    return delay_drivers(_value_features(spark, data_dir))
+
+
+def track_record_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rates of each line's customer, product, market and destination as known when it was ordered."""
+    return track_record(inputs.cleaned(spark, data_dir))
+
+
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped dummy values of the five text features."""
     return fe.one_hot_vocabulary(_value_features(spark, data_dir))
@@ -316,3 +329,26 @@ def score_all_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "scores", f"shipments-{folder_key(data_dir)}")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def _track_record_sql() -> str:
+    from shipflow.plans.etl import CLEANED_LINES_SQL
+
+    figures = [f"{name}_seen, {name}_late_rate" for name in TRACKED.values()]
+    joins = [
+        f"""JOIN (SELECT l.extract_file, l.line_no, count(h.label) AS {name}_seen, avg((h.label = 1)::INT) AS {name}_late_rate
+  FROM lines l LEFT JOIN lines h ON h.{column} = l.{column} AND h.label IS NOT NULL AND h.arrived < l.order_date_parsed
+    AND (h.extract_file <> l.extract_file OR h.line_no <> l.line_no)
+  GROUP BY ALL) USING (extract_file, line_no)"""
+        for column, name in TRACKED.items()
+    ]
+    return f"""
+WITH cleaned AS ({CLEANED_LINES_SQL}),
+lines AS (SELECT *, try_strptime(regexp_extract(extract_file, '^extract_([0-9]{{8}}).csv$', 1), '%Y%m%d')::DATE AS arrived FROM cleaned)
+SELECT extract_file, line_no, {", ".join(figures)} FROM lines
+{" ".join(joins)}
+"""
+
+
+# DuckDB statement of the track-record features over delivery_raw.
+TRACK_RECORD_FEATURES_SQL = _track_record_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shipflow.functions.columns import allowed_payment_type, whole_number_text
 from shipflow.operators import cleaning, quality
 from shipflow.operators.quantiles import grouped_exact_quantiles
+from shipflow.operators.refreshes import replay_refreshes
 from shipflow.operators.warehouse import DIM_KEYS, FACT_RELATIONS
 from shipflow.plans import inputs
 from shipflow.schema import ID_COLUMNS, ITEM_KEY
@@ -116,6 +117,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.cleaning_audit(spark, data_dir)
 
 
+def replay_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the full refresh of each extract file loaded, and how that differs from the refresh before."""
+    return replay_refreshes(inputs.raw(spark, data_dir), inputs.first_lines(spark, data_dir))
+
+
 def conform_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared-length and finite-number violations per raw column."""
     return quality.conform_types_report(inputs.raw(spark, data_dir))

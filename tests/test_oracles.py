@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from shipflow.plans import analytics, dashboard, etl, reports, star, streams, weather
+from shipflow.plans import analytics, dashboard, etl, ml, reports, star, streams, weather
 from tests.compare import assert_same_rows, rows_of
 
 CASES = [
     (reports.correction_impact, reports.CORRECTION_IMPACT_SQL),
+    (ml.track_record_features, ml.TRACK_RECORD_FEATURES_SQL),
     (streams.stream_market_kpis_order, streams.STREAM_MARKET_KPIS_ORDER_SQL),
     (reports.first_item_lines, reports.FIRST_ITEM_LINES_SQL),
     (reports.profit_iqr_fences, reports.PROFIT_IQR_FENCES_SQL),
