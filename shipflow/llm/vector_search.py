@@ -4,7 +4,7 @@ Vectors are cut into slices of components. A row's score is the sum of its
 slices' partial scores, so a row that reaches a total of T has at least one
 slice with a partial score of T / slices or more. That gives the phases:
 
-1. every task reports the best rows of each slice's own list, with totals;
+1. every task reports the best totals among the top rows of each slice's own list;
    the k-th best total known for a query is a cutoff no winner lies below;
 2. the cutoffs go to all tasks, which keep the rows that reach the even
    share of it in some slice;
@@ -27,6 +27,7 @@ from shipflow.session import new_run_path
 
 SLICES = 4
 BLOCK_QUERIES = 2048
+_PAIRS = 1 << 21  # pairs of a query and a row that a task scores at a time
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -54,12 +55,15 @@ def _task(queries: np.ndarray, query_ids: np.ndarray, k: int, cutoffs: np.ndarra
     """The work of a task in phase 1 (without cutoffs) or in phases 2 and 3."""
     edges = np.linspace(0, queries.shape[1], SLICES + 1).astype(int)
 
+    step = max(1, _PAIRS // max(len(query_ids), 1))
+    nothing = np.zeros(0, dtype=np.int64)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        best = [(nothing, nothing)] * len(query_ids)  # ids and scores of each query's best rows so far
+        for batch in (b.slice(start, step) for b in batches for start in range(0, b.num_rows, step)):
             ids = batch.column("vec_id").to_numpy()
             rows = matrix(batch.column("vector"), queries.shape[1])
             slices = [rows[:, a:b] @ queries[:, a:b].T for a, b in zip(edges, edges[1:])]
-            found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             for q, query_id in enumerate(query_ids):
                 others = ids != query_id
                 if cutoffs is None:
@@ -72,12 +76,12 @@ def _task(queries: np.ndarray, query_ids: np.ndarray, k: int, cutoffs: np.ndarra
                 totals = sum(part[near, q] for part in slices)
                 if cutoffs is not None:
                     near, totals = near[totals >= cutoffs[q]], totals[totals >= cutoffs[q]]
-                top = _best(totals, ids[near], k)
-                found.append((np.full(len(top), query_id), ids[near][top], totals[top].astype(np.int64)))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(part)) for part in zip(*found)], names=["query_id", "vec_id", "score"]
-                )
+                if len(near):
+                    known, scores = np.append(best[q][0], ids[near]), np.append(best[q][1], totals.astype(np.int64))
+                    top = _best(scores, known, k)
+                    best[q] = (known[top], scores[top])
+        found = [np.repeat(query_ids, [len(known) for known, _ in best]), *map(np.concatenate, zip(*best))]
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in found], names=["query_id", "vec_id", "score"])
 
     return search
 
