@@ -51,6 +51,21 @@ def test_lookups_are_paced_and_go_on_where_they_stopped(spark, tmp_path):
     }
 
 
+def test_places_are_read_once_for_many_batches(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(place):
+        read.add(1)
+        return place
+
+    places = spark.range(1, 101).selectExpr("double(id) lat", "0D lon", "id place")
+    counted = spark.createDataFrame(places.rdd.map(seen), places.schema)
+    pace = enrichment.Pace(batch=5, pause=0, backoff=0)
+    found = enrichment.fetch_lookups(counted, lambda place, attempt: (200, "{}"), str(tmp_path / "lookups"), pace)
+    assert sorted((r["lat"], r["batch"]) for r in found.collect()) == [(float(n), 1 + (n - 1) // 5) for n in range(1, 101)]
+    assert read.value <= 300  # to count them and to deal them out, not once for each of the 20 batches
+
+
 def test_missing_dimension_leaves_nulls_missing_fact_fails(spark):
     base = tempfile.mkdtemp(prefix="star-")
     spark.createDataFrame(
