@@ -24,6 +24,13 @@ MISSING = [
 _DIALECT = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
 _DIALECT |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
+# What a text has to look like to be read as such a number. A failed cast takes far longer than a look at the text.
+_BLANK = r"[\x00-\x20\x7f]*"
+_LOOKS_LIKE = {
+    "bigint": rf"^{_BLANK}[+-]?[0-9]+{_BLANK}$",
+    "double": rf"(?i)^{_BLANK}[+-]?(nan|inf|infinity|0x[0-9a-f.]+p[+-]?[0-9]+|[0-9.]+(e[+-]?[0-9]+)?)[df]?{_BLANK}$",
+}
+
 
 def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the files in a folder as text: extract_file, row_no (0 for the header) and record.
@@ -56,9 +63,13 @@ def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     running = F.when(F.col("block_open") == 0, F.col("starts0")).otherwise(F.col("starts1"))
     placed = lines.join(materialize(blocks, "csv_blocks"), ["extract_file", "block"]).filter(~blank | (F.col("open") != F.col("block_open")))
     placed = placed.withColumn("row_no", F.col("earlier") + running - 1)
+    # Most records are one line: no quote is open in front of it, and all of its quotes are closed.
+    alone = (F.col("open") == F.col("block_open")) & (F.col("quotes") % 2 == 0)
     parts = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
     whole = F.array_join(F.transform(parts, lambda part: part["line"]), "\n")
-    return placed.groupBy("extract_file", "row_no").agg(whole.alias("record")).withColumn("record", F.rtrim(F.col("record"), F.lit("\r")))
+    several = placed.filter(~alone).groupBy("extract_file", "row_no").agg(whole.alias("record"))
+    records = placed.filter(alone).select("extract_file", "row_no", F.col("line").alias("record")).unionByName(several)
+    return records.withColumn("record", F.rtrim(F.col("record"), F.lit("\r")))
 
 
 def read_plain_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +96,11 @@ def inferred_types(rows: DataFrame, columns: list[str]) -> DataFrame:
 
     A column without values is a double.
     """
-    unfit = [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(kind).isNull()).alias(f"{kind}_{k}") for k, c in enumerate(columns) for kind in ("bigint", "double")]
+
+    def unfit_values(c: str, kind: str) -> Column:
+        return F.count_if(F.col(c).isNotNull() & F.when(F.col(c).rlike(_LOOKS_LIKE[kind]), F.col(c).try_cast(kind)).isNull())
+
+    unfit = [unfit_values(c, kind).alias(f"{kind}_{k}") for k, c in enumerate(columns) for kind in ("bigint", "double")]
     values = [F.count(c).alias(f"n_{k}") for k, c in enumerate(columns)]
     found = rows.agg(*unfit, *values)
     kinds = [
@@ -98,10 +113,14 @@ def inferred_types(rows: DataFrame, columns: list[str]) -> DataFrame:
     return found.select(F.inline(F.array(*kinds)))
 
 
-def as_declared(rows: DataFrame, declared: T.StructType) -> DataFrame:
-    """The text columns in their declared types. Fails when a column's values don't fit; absent columns fail too."""
+def as_declared(rows: DataFrame, declared: T.StructType, types: DataFrame | None = None) -> DataFrame:
+    """The text columns in their declared types. Fails when a column's values don't fit; absent columns fail too.
+
+    `types` are the rows' inferred types, if they are known already.
+    """
     numbers = [field.name for field in declared if not isinstance(field.dataType, T.StringType)]
-    unfit = [r["column_name"] for r in inferred_types(rows, numbers).filter(F.col("inferred_type") == "string").collect()]
+    types = inferred_types(rows, numbers) if types is None else types.filter(F.col("column_name").isin(numbers))
+    unfit = [r["column_name"] for r in types.filter(F.col("inferred_type") == "string").collect()]
     if unfit:
         raise ValueError(f"values don't fit the declared type: {', '.join(unfit)}")
     return rows.select("extract_file", "row_no", *[F.col(field.name).cast(field.dataType).alias(field.name) for field in declared])

@@ -111,6 +111,22 @@ def test_plain_csv_numbers_records_however_files_are_cut(spark, tmp_path, block)
         plain_csv.as_declared(rows, declared.T.StructType.fromDDL("n double, text double"))
 
 
+def test_only_records_of_several_lines_are_put_together(spark, tmp_path, capsys):
+    (tmp_path / "one.csv").write_text('n,text\n1,a\n2,"b\nc"\n3,d\n', encoding="utf-8")
+    records = plain_csv.numbered_records(spark, str(tmp_path))
+    assert [r["record"] for r in records.orderBy("row_no").collect()] == ["n,text", "1,a", '2,"b\nc"', "3,d"]
+    records.explain()
+    assert "Union" in capsys.readouterr().out  # the others pass as they are
+
+
+def test_texts_are_numbers_if_they_can_be_cast(spark):
+    texts = ["7", " +7\t", "-7", "7.", ".5", "7e-3", "7D", "7f", "0x1.8p3", "NaN", "-Infinity", "inf", "+INF", "7 7", "0x7", "2015-01-01", "e5", "Indigo", "", "."]
+    rows = spark.createDataFrame([texts], ", ".join(f"c{k} string" for k in range(len(texts))))
+    got = {r["column_name"]: r["inferred_type"] for r in plain_csv.inferred_types(rows, rows.columns).collect()}
+    casts = rows.select([F.array(F.col(c).try_cast("bigint").isNotNull(), F.col(c).try_cast("double").isNotNull()).alias(c) for c in rows.columns]).first()
+    assert got == {c: "bigint" if casts[c][0] else "double" if casts[c][1] else "string" for c in rows.columns}
+
+
 def test_no_extract_fails(spark, tmp_path):
     with pytest.raises(ValueError, match="no extract"):
         plain_csv.read_plain_csv(spark, str(tmp_path))
