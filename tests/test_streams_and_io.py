@@ -113,6 +113,14 @@ def test_csv_round_trip_keeps_odd_values(spark):
     assert_same_rows(rows_of(back, cols), rows_of(df, cols), digits=12)
 
 
+def test_csv_files_have_a_bounded_number_of_lines(spark, tmp_path):
+    lines = spark.range(0, 25, 1, 1).select([F.col("id").cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+    path = str(tmp_path / "extract")
+    etl.write_extract_csv(lines, path, lines_per_file=10)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+    assert_same_rows(rows_of(etl.read_extract_csv(spark, path), lines.columns), rows_of(lines, lines.columns))
+
+
 def test_cleaning_the_odd_tables_matches_sql(spark, data_root):
     import duckdb
 
