@@ -232,3 +232,9 @@ def test_saved_filters_match_brute_force(spark):
         assert got[fid]["rows"] == len(sel), fid
         assert got[fid]["total_sales"] == pytest.approx(sum(r[3] for r in sel))
         assert got[fid]["delayed_count"] == sum(r[5] for r in sel)
+
+
+def test_numbering_sends_offsets_to_the_rows(spark):
+    df = spark.range(100).withColumn("file", F.lit("a"))
+    plan = number_rows(df, ["file", "id"], ["file", F.floor(F.col("id") / 10)])._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
