@@ -238,3 +238,13 @@ def test_numbering_sends_offsets_to_the_rows(spark):
     df = spark.range(100).withColumn("file", F.lit("a"))
     plan = number_rows(df, ["file", "id"], ["file", F.floor(F.col("id") / 10)])._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
+
+
+def test_folds_are_stored_before_trees_grow(spark):
+    rng = random.Random(3)
+    rows = [("f", i, int(i % 4 == 0), [rng.random() + (i % 4 == 0)] + [0.0] * 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "extract_file string, line_no long, is_delayed int, features array<double>")
+    for fold in training.prepare_folds(df, folds=2):
+        assert "FlatMapGroupsInPandas" not in fold.fit_rows._jdf.queryExecution().optimizedPlan().toString()
+        assert fold.fit_rows.filter("is_delayed = 1").count() == fold.fit_rows.filter("is_delayed = 0").count() == 75
+        assert (fold.n_fit, fold.n_test) == (100, 100)
