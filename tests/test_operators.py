@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shipflow.functions.columns import whole_number_text, written_date
-from shipflow.operators import bi, sampling, training
+from shipflow.operators import bi, cleaning, sampling, training
 from shipflow.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 from shipflow.operators.sequencing import number_by_hash, number_rows
 
@@ -248,3 +248,19 @@ def test_folds_are_stored_before_trees_grow(spark):
         assert "FlatMapGroupsInPandas" not in fold.fit_rows._jdf.queryExecution().optimizedPlan().toString()
         assert fold.fit_rows.filter("is_delayed = 1").count() == fold.fit_rows.filter("is_delayed = 0").count() == 75
         assert (fold.n_fit, fold.n_test) == (100, 100)
+
+
+def test_rows_of_unrepeated_keys_stay_in_place(spark):
+    rows = [("a", None, 1), ("a", None, 2), (None, "a", 3), ("b", "c", 4), ("b", "c", 5), ("d", "e", 6)]
+    df = spark.createDataFrame(rows, "k string, l string, n long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list too long for the planner to send it by itself
+    try:
+        single, several = cleaning.split_by_repeats(df, ["k", "l"])
+        assert "SortMergeJoin" not in single._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in several._jdf.queryExecution().executedPlan().toString()
+        first = cleaning.first_per_key(df, ["k", "l"], ["n"])
+        assert sorted(r["n"] for r in first.collect()) == [1, 3, 4, 6]
+        assert sorted(r["n"] for r in single.union(several).collect()) == [1, 2, 3, 4, 5, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
