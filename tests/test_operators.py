@@ -250,6 +250,28 @@ def test_folds_are_stored_before_trees_grow(spark):
         assert (fold.n_fit, fold.n_test) == (100, 100)
 
 
+def test_one_neighbour_search_serves_all_folds(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [("f", i, int(i % 3 == 0), [rng.random() * 9, 0.0, rng.random()]) for i in range(240)]
+    df = spark.createDataFrame(rows, "extract_file string, line_no long, is_delayed int, features array<double>")
+    # Rows of a fold lie close together, so the nearest ones are of no use when it is left out.
+    apart = F.array(F.col("features")[0], F.col("fold") * 20.0, F.col("features")[2])
+    dealt = sampling.stratified_folds(df, k=4).withColumn("features", apart).localCheckpoint()
+    searches = []
+    search = sampling.nearest_neighbours
+    monkeypatch.setattr(sampling, "nearest_neighbours", lambda *a, **b: searches.append(1) or search(*a, cell_rows=16, **b))
+    got = sampling.smote_outside_folds(dealt, 4, k=3).collect()
+    assert len(searches) == 1
+    late = [(r["fold"], r["features"]) for r in dealt.filter("is_delayed = 1").collect()]
+    for fold in range(1, 5):
+        made = [r["features"] for r in got if r["fold"] == fold]
+        assert len(made) == 120 - 60
+        known = [x for f, x in late if f != fold]
+        pairs = [(x, y) for x in known for y in sorted((y for y in known if y is not x), key=lambda y: math.dist(x, y))[:3]]
+        for m in made:
+            assert any(abs(math.dist(x, m) + math.dist(m, y) - math.dist(x, y)) < 1e-9 for x, y in pairs)
+
+
 def test_rows_of_unrepeated_keys_stay_in_place(spark):
     rows = [("a", None, 1), ("a", None, 2), (None, "a", 3), ("b", "c", 4), ("b", "c", 5), ("d", "e", 6)]
     df = spark.createDataFrame(rows, "k string, l string, n long")
