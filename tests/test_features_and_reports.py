@@ -8,9 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shipflow.operators import analytics, bi, enrichment, quality, recommendations, sampling, training, warehouse
+from shipflow.operators import analytics, bi, cleaning, enrichment, quality, recommendations, sampling, training, warehouse
 from shipflow.operators import features as fe
-from shipflow.plans import etl, ml, reports
+from shipflow.plans import etl, inputs, ml, reports
 from shipflow.schema import RAW_SCHEMA
 from shipflow.sources import catalog
 
@@ -252,6 +252,12 @@ def test_ids_become_whole_number_text(spark, small_extract):
     assert got[:3] == [(1, "1", "7", None), (2, "1", "7", None), (3, "3", "7", None)]
 
 
+def test_first_lines_are_read_from_the_extracts_unless_an_item_has_several(spark, small_extract):
+    firsts = inputs.first_lines(spark, small_extract)
+    assert any("delivery_raw.parquet" in file for file in firsts.inputFiles())
+    assert sorted(map(str, firsts.collect())) == sorted(map(str, cleaning.dedupe(inputs.raw(spark, small_extract)).collect()))
+
+
 def test_quality_gate_shares(spark, small_extract):
     assert rows(reports.quality_gate(spark, small_extract)) == [
         ("completeness", pytest.approx(5 / 6), 0.95, False),

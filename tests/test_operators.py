@@ -41,6 +41,15 @@ def test_written_date_ignores_offsets_and_junk(spark):
     assert got == [dt.date(2015, 8, 12), dt.date(2017, 1, 1), None, dt.date(2016, 3, 4), None, None, None]
 
 
+def test_unusual_ids_and_dates_are_read_like_usual_ones(spark):
+    ids = {-0.0: "0", -7.0: "-7", 7.9999999999: "8", 1e15: "1000000000000000", 1e40: None, float("inf"): None}
+    df = spark.createDataFrame([(x,) for x in ids], "x double")
+    assert [r[0] for r in df.select(whole_number_text("x")).collect()] == list(ids.values())
+    texts = {"2015-08-1": 1, "2015-08-1 09:00": 1, "2015-08-123": 12, " 2015-08-12": 12, "2015-8-12": 12, "2015-08-1+02:00": 1, "2015-08-1x": 1}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(written_date("s")).collect()] == [dt.date(2015, 8, day) for day in texts.values()]
+
+
 def test_number_rows_is_dense_with_a_hot_group(spark):
     # One group holds most rows; NULL is a group of its own.
     rows = [("hot", i % 37, i) for i in range(900)] + [("cold", i % 5, i) for i in range(40)] + [(None, 1, i) for i in range(7)]
