@@ -108,6 +108,18 @@ def test_grouped_quantiles_per_group(spark):
         assert got[g]["p9"] == pytest.approx(float(np.quantile(vals, 0.9)))
 
 
+def test_a_split_sorts_only_the_rows_where_the_test_side_ends(spark):
+    df = spark.range(3000).select(F.lit("f").alias("extract_file"), F.col("id").alias("line_no"), (F.col("id") % 5 == 0).cast("int").alias("is_delayed"))
+    df = df.unionByName(df.filter("line_no < 3").withColumn("is_delayed", F.lit(7)))  # a class of three rows
+    numbered = number_by_hash(df, 42, sampling.IDENTITY, within=["is_delayed"], name="seq")
+    last = {0: 720, 1: 180, 7: 1}
+    want = {(r["is_delayed"], r["line_no"]): "test" if r["seq"] <= last[r["is_delayed"]] else "train" for r in numbered.collect()}
+    split = sampling.stratified_split(df, seed=42)
+    assert {(r["is_delayed"], r["line_no"]): r["side"] for r in split.collect()} == want
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "_range" in plan.split("Window [row_number()")[1]  # other ranges don't get to the sort
+
+
 def test_stratified_split_counts_and_stability(spark):
     rows = [(f"f{i % 4}", i, 1 if i % 3 == 0 else 0) for i in range(1005)]
     df = spark.createDataFrame(rows, "extract_file string, line_no long, is_delayed int")
