@@ -288,6 +288,12 @@ def test_training_table_and_its_csv(spark, small_extract):
     assert "customer_key" not in plan and "product_key" not in plan
 
 
+def test_rows_are_not_dealt_out_by_market(spark, small_extract):
+    joins = ml.feature_extract(spark, small_extract)._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in joins.splitlines() if "Join LeftOuter" in line)
+    assert "market#" in last and "rightHint=(strategy=broadcast)" in last
+
+
 def test_requests_outside_the_bounds_are_invalid(spark):
     usual = {"sales": 10.0, "order_item_quantity": 1, "order_item_product_price": 5.0, "discount_pct": 0.0, "profit_per_order": 1.0, "shipping_mode": "Same Day"}
     wrong = [{}, {"sales": 0.5}, {"order_item_quantity": 1001}, {"discount_pct": None}, {"shipping_mode": "same day"}, {"profit_per_order": None}]
